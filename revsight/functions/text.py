@@ -84,12 +84,19 @@ def clean_for_model(c) -> Column:
     return F.regexp_replace(F.regexp_replace(t, f"{WS}+", " "), "^ | $", "")
 
 
+def split_ws(c) -> Column:
+    """Split on whitespace runs; empty or blank text gives an empty array."""
+    t = strip_ws(c)
+    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, f"{WS}+"))
+
+
 def word_tokens(c) -> Column:
-    """Lower-case, delete punctuation (category P), split on whitespace and
-    keep tokens made only of letters. Order and repeats are kept."""
-    t = F.regexp_replace(F.lower(_col(c)), r"\p{P}", "")
-    parts = F.split(strip_ws(t), f"{WS}+")
-    return F.filter(parts, lambda x: x.rlike(r"^\p{L}+$"))
+    """Lower-case, delete every character that is neither a word character
+    (letter, digit, underscore) nor whitespace - so punctuation and markup
+    symbols go and ``don't`` becomes ``dont`` - split on whitespace, and keep
+    tokens made only of letters. Order and repeats are kept."""
+    t = F.regexp_replace(F.lower(_col(c)), f"[^\\p{{L}}\\p{{N}}_{WS_CHARS}]", "")
+    return F.filter(split_ws(t), lambda x: x.rlike(r"^\p{L}+$"))
 
 
 def drop_words(tokens: Column, words: list[str]) -> Column:
