@@ -14,3 +14,17 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Let Python workers run this package's functions without installing it:
+    functions and classes shipped to executors carry their own code."""
+    import sys
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_pickle_by_value()

@@ -97,21 +97,25 @@ def write_run_json(metrics: DataFrame, params: dict, target: str) -> None:
 
 
 # CSV options that keep text exact: doubled inner quotes, outer spaces kept,
-# embedded newlines allowed, null as an empty unquoted field and the empty
-# string as "".
-CSV_OPTIONS = {
+# embedded newlines allowed. On write a null is an empty unquoted field and
+# the empty string is "". On read the null marker is a character that never
+# appears in text, so only an unquoted empty field (which the parser hands
+# over as that marker) reads as null while "" stays the empty string.
+CSV_COMMON = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": '""', "encoding": "UTF-8",
+    "encoding": "UTF-8",
 }
+CSV_WRITE = {**CSV_COMMON, "nullValue": "", "emptyValue": '""'}
+CSV_READ = {**CSV_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, target: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    df.write.mode("overwrite").options(**CSV_WRITE).csv(target)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ).csv(path)
 
 
 def with_row_order(df: DataFrame, order_col: str) -> DataFrame:
