@@ -49,7 +49,7 @@ def dedupe_prediction_history(spark: SparkSession, folder: str) -> DataFrame:
     merged = _history(spark, folder)
     target = run_folder(spark, "prediction_history")
     sinks.upsert_history(merged, target)
-    return sinks.read_history(spark, target).select(*HISTORY_COLUMNS)
+    return sinks.read_history(spark, target, merged.schema).select(*HISTORY_COLUMNS)
 
 
 SCORED_REVIEWS_SQL = """
