@@ -99,12 +99,16 @@ def word_tokens(c) -> Column:
     return F.filter(split_ws(t), lambda x: x.rlike(r"^\p{L}+$"))
 
 
-def drop_words(tokens: Column, words: list[str]) -> Column:
-    """Remove tokens found in ``words``; ``isin`` over many literals is
-    planned as a hash-set lookup, so cost does not grow with the list."""
+def drop_words(df, column: str, words: list[str], out: str | None = None):
+    """Remove from the array column ``column`` the tokens found in ``words``
+    (order and repeats of the rest kept). ``IN`` over a literal list is
+    planned as a hash-set lookup, so the cost per token does not grow with
+    the list; the list is passed as SQL text, which is cheap to build."""
+    from revsight.functions.sql import sql_in
+    out = out or column
     if not words:
-        return tokens
-    return F.filter(tokens, lambda x: ~x.isin(*words))
+        return df.withColumn(out, F.col(column))
+    return df.withColumn(out, F.expr(f"filter({column}, x -> NOT {sql_in('x', words)})"))
 
 
 def summary_terms(c) -> Column:

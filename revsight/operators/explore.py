@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revsight.functions.sql import sql_in
 from revsight.functions.labels import helpfulness_ratio, label_from_score, review_year
 from revsight.functions.text import n_chars, n_words, summary_terms
 from revsight.operators.histogram import equal_width_histogram
@@ -118,7 +119,7 @@ def summary_terms_top(df: DataFrame, stop_words: list[str], k: int = 200) -> Dat
                .select(F.explode(summary_terms("summary")).alias("term"))
                .where(F.char_length("term") >= 2))
     if stop_words:
-        terms = terms.where(~F.col("term").isin(*stop_words))
+        terms = terms.where(F.expr(f"NOT {sql_in('term', stop_words)}"))
     top = (terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
                 .orderBy(F.col("n").desc(), F.col("term").asc()).limit(k))
     # ranking runs over the k surviving rows only

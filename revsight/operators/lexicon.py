@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 
 from revsight.functions.labels import compound_label
 from revsight.functions.text import split_ws
+from revsight.functions.sql import sql_double_list, sql_in, sql_map
+from revsight.operators.parallel import spread
 from revsight.sources.lookups import LookupTooLarge, collect_bounded
 
 # Tunable constants of the scorer, with the published defaults.
@@ -145,20 +147,20 @@ def with_lexicon_scores(df: DataFrame, text, lexicon: Lexicon,
     index instead of recomputing whole-array expressions.
     """
     text = F.col(text) if isinstance(text, str) else text
-    vmap = F.map_from_arrays(F.lit(list(lexicon.valence.keys())),
-                             F.lit(list(lexicon.valence.values())))
     words = list(lexicon.valence.keys())
     staged = df.withColumn("_lx_text", text)
     staged = staged.withColumn("_lx_toks", _tokens(F.col("_lx_text"), lexicon.emoticons))
     staged = staged.withColumns({
         "_lx_low": F.transform("_lx_toks", lambda t: F.lower(t)),
         "_lx_lower": F.col("_lx_text").rlike(r"\p{Ll}")})
+    vmap = sql_map(words, sql_double_list(lexicon.valence[w] for w in words))
     staged = staged.withColumns({
-        "_lx_v": F.transform("_lx_low", lambda t: F.when(_in(t, words), F.element_at(vmap, t))),
+        "_lx_v": F.expr(f"transform(_lx_low, t -> CASE WHEN {sql_in('t', words)} "
+                        f"THEN element_at({vmap}, t) END)"),
         # kind code per token: 2 booster, 3 dampener, 4 negator, 0 other
-        "_lx_k": F.transform("_lx_low", lambda t: F.when(_in(t, lexicon.boosters), 2)
-                             .when(_in(t, lexicon.dampeners), 3)
-                             .when(_in(t, lexicon.negators), 4).otherwise(0)),
+        "_lx_k": F.expr(f"transform(_lx_low, t -> CASE WHEN {sql_in('t', lexicon.boosters)} THEN 2 "
+                        f"WHEN {sql_in('t', lexicon.dampeners)} THEN 3 "
+                        f"WHEN {sql_in('t', lexicon.negators)} THEN 4 ELSE 0 END)"),
         # 0-based position of the first 'but'; -1 when absent
         "_lx_but": F.array_position("_lx_low", "but") - 1})
     kinds = F.col("_lx_k")
@@ -200,7 +202,7 @@ def lexicon_scores(df: DataFrame, lexicon_table: DataFrame, text: str = "text",
         lex = Lexicon.from_table(lexicon_table)
     except LookupTooLarge:
         return lexicon_scores_joined(df, lexicon_table, text=text, rules=rules, key=key)
-    return with_lexicon_scores(df.where(F.col(text).isNotNull()), text, lex, rules)
+    return with_lexicon_scores(spread(df.where(F.col(text).isNotNull())), text, lex, rules)
 
 
 def lexicon_scores_joined(df: DataFrame, lexicon_table: DataFrame, text: str = "text",

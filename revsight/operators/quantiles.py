@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revsight.session import checkpoint_root
+from revsight.session import run_folder
+from revsight.sources.sinks import stage_parquet
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, qs: list[float]) -> DataFrame:
@@ -33,10 +34,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs: list[float]) -> D
     # position inside the partition: the id's low 33 bits count rows
     ranked = ranked.withColumn("i", F.col("mid") - F.shiftleft(F.col("pid").cast("long"), 33))
     # Partition ids must mean the same thing for the counts and for the
-    # rows, so the sorted values are written once (reliable checkpoint in
-    # the shared checkpoint folder) and both read that copy.
-    checkpoint_root(df.sparkSession)
-    ranked = ranked.checkpoint()
+    # rows, so the ranked values are written once, as a table in the shared
+    # checkpoint folder, and both read that copy.
+    ranked = stage_parquet(ranked.select("g", "x", "pid", "i"),
+                           run_folder(df.sparkSession, "quantile_ranks"))
     sizes = ranked.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("c"))
     # rows in earlier partitions (a table of one row per partition) ...
     before_part = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -49,14 +49,20 @@ def upsert_history(updates: DataFrame, target: str, key=HISTORY_KEY,
                         .join(latest.select(*key), key, "left_anti"))
         # Materialise before overwriting the folder that is also being read.
         merged = kept.unionByName(latest).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(target))
+    overwrite_partitions(merged, target, partition_col, key)
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "batch_id") -> None:
-    """Replace the partitions present in ``df``; others are left alone."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(target))
+def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "batch_id",
+                         key=None) -> None:
+    """Replace the partitions present in ``df``; others are left alone.
+
+    Rows are range-partitioned on (partition, key) first: each batch lands
+    in one or a few files, and a batch holding most of the rows is still
+    written by many tasks.
+    """
+    order = [partition_col] + [k for k in (key or []) if k != partition_col]
+    (df.repartitionByRange(*order).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 
 
 def read_history(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
@@ -68,10 +74,11 @@ def read_history(spark: SparkSession, target: str, schema: T.StructType | None =
 
 def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a store; an empty input writes nothing."""
-    w = df.write.mode("append")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+        df.repartitionByRange(*partition_by).write.mode("append") \
+          .partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode("append").parquet(target)
 
 
 def read_rows(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
