@@ -9,6 +9,7 @@ from revsight.functions.sql import sql_in
 from revsight.functions.labels import helpfulness_ratio, label_from_score, review_year
 from revsight.functions.text import n_chars, n_words, summary_terms
 from revsight.operators.histogram import equal_width_histogram
+from revsight.operators.parallel import spread
 from revsight.operators.quantiles import exact_quantiles
 
 PROFILE_COLUMNS = ["id", "helpfulness_numerator", "helpfulness_denominator", "score",
@@ -86,7 +87,7 @@ def length_by_score(df: DataFrame) -> DataFrame:
 
 def word_count_box(df: DataFrame) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier counts of word count per label."""
-    rows = (df.where(F.col("score").isNotNull() & F.col("text").isNotNull())
+    rows = (spread(df.where(F.col("score").isNotNull() & F.col("text").isNotNull()))
               .select(label_from_score("score").alias("true_label"),
                       n_words("text").cast("double").alias("w")))
     q = exact_quantiles(rows, "true_label", "w", QUARTILES)
@@ -95,19 +96,17 @@ def word_count_box(df: DataFrame) -> DataFrame:
           for v, n in zip(QUARTILES, ["q1", "median", "q3"])])
     box = box.withColumns({"lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                            "hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    # one row per label: the broadcast side has at most three rows
+    # One pass over the rows (the broadcast side has one row per label).
+    # Whiskers are the extreme counts inside the fences; since no count lies
+    # between a fence and its whisker, outliers are the counts outside the
+    # fences.
     joined = rows.join(F.broadcast(box), "true_label")
     agg = joined.groupBy("true_label").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("w") >= F.col("lo"), F.col("w"))).alias("lower_whisker"),
-        F.max(F.when(F.col("w") <= F.col("hi"), F.col("w"))).alias("upper_whisker"))
-    out = box.join(agg, "true_label")
-    outliers = (joined.join(F.broadcast(agg.select("true_label", "lower_whisker", "upper_whisker")),
-                            "true_label")
-                .groupBy("true_label")
-                .agg(F.count_if((F.col("w") < F.col("lower_whisker")) |
-                                (F.col("w") > F.col("upper_whisker"))).alias("n_outliers")))
-    return (out.join(outliers, "true_label")
+        F.max(F.when(F.col("w") <= F.col("hi"), F.col("w"))).alias("upper_whisker"),
+        F.count_if((F.col("w") < F.col("lo")) | (F.col("w") > F.col("hi"))).alias("n_outliers"))
+    return (box.join(agg, "true_label")
                .select("true_label", "n", "q1", "median", "q3", "lower_whisker",
                        "upper_whisker", "n_outliers")
                .orderBy("true_label"))
