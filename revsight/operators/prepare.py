@@ -6,7 +6,7 @@ batch table and inside a streaming micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,22 +44,27 @@ def require_columns(df: DataFrame, required=REQUIRED_EXPORT_COLUMNS) -> None:
         raise MissingColumnsError("review export lacks required columns: " + ", ".join(missing))
 
 
-def validate_reviews(df: DataFrame) -> tuple[DataFrame, Observation]:
+def _has_text_and_rating():
+    return F.col("text").isNotNull() & F.col("score").isNotNull()
+
+
+def validate_reviews(df: DataFrame) -> DataFrame:
     """Keep rows with text and a rating; score becomes an integer.
 
-    Fails when a required column is missing. The returned Observation holds
-    ``rows_in`` and ``rows_out`` once an action has run on the result; their
-    difference is the number of dropped rows.
+    Fails when a required column is missing.
     """
     require_columns(df)
-    keep = F.col("text").isNotNull() & F.col("score").isNotNull()
-    obs = Observation("validate_reviews")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows_in"),
-                          F.count_if(keep).alias("rows_out"))
     if "profile_name" not in df.columns:
-        observed = observed.withColumn("profile_name", F.lit(None).cast("string"))
-    out = observed.where(keep).withColumn("score", F.col("score").cast("int"))
-    return out, obs
+        df = df.withColumn("profile_name", F.lit(None).cast("string"))
+    return df.where(_has_text_and_rating()).withColumn("score", F.col("score").cast("int"))
+
+
+def validation_counts(df: DataFrame) -> DataFrame:
+    """One row: rows_in, rows_out and dropped for ``validate_reviews``; one
+    aggregation over the two columns the check reads."""
+    return (df.agg(F.count(F.lit(1)).alias("rows_in"),
+                   F.count_if(_has_text_and_rating()).alias("rows_out"))
+              .withColumn("dropped", F.col("rows_in") - F.col("rows_out")))
 
 
 def build_events(df: DataFrame) -> DataFrame:

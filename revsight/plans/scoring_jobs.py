@@ -87,7 +87,9 @@ def batch_evaluation_run(spark: SparkSession, folder: str, sample: int | None =
     and apply the accuracy gate to the model. Stages, the report, the
     parameters and the gate decision are written under one run folder."""
     target = run_folder(spark, "evaluation_run")
-    valid, obs = prepare.validate_reviews(tables.review_export(spark, folder))
+    reviews = tables.review_export(spark, folder)
+    valid = prepare.validate_reviews(reviews)
+    checked = prepare.validation_counts(reviews).first()
     raw = sinks.stage_parquet(prepare.first_n(valid, sample), f"{target}/raw")
     labelled = sinks.stage_parquet(prepare.label_reviews(raw), f"{target}/preprocessed")
     # both scorers read the raw review text, as the batch pipeline does
@@ -103,8 +105,7 @@ def batch_evaluation_run(spark: SparkSession, folder: str, sample: int | None =
               "label_rule": "score <3 Negative, 3 Neutral, >3 Positive",
               "lexicon_thresholds": [lexicon.DEFAULT_RULES.neg_threshold,
                                      lexicon.DEFAULT_RULES.pos_threshold],
-              "max_len": 512, "rows_in": obs.get.get("rows_in"),
-              "rows_dropped": obs.get.get("rows_in", 0) - obs.get.get("rows_out", 0)}
+              "max_len": 512, "rows_in": checked["rows_in"], "rows_dropped": checked["dropped"]}
     sinks.write_run_json(report, params, f"{target}/report")
     sinks.write_json(gate, f"{target}/gate")
     gate_row = sinks.read_json(spark, f"{target}/gate", gate.schema)

@@ -112,9 +112,10 @@ def test_validation_reports_dropped_rows(spark):
             "helpfulness_denominator long, score long, review_time long, summary string, text string")
     rows = [(0, 1, "p", "u", 0, 0, 5, 1, "s", "ok"), (1, 2, "p", "u", 0, 0, None, 1, "s", "x"),
             (2, 3, "p", "u", 0, 0, 4, 1, "s", None), (3, 4, "p", "u", 0, 0, 3, 1, None, " ")]
-    valid, obs = prepare.validate_reviews(spark.createDataFrame(rows, cols))
+    df = spark.createDataFrame(rows, cols)
+    valid = prepare.validate_reviews(df)
     assert sorted(r.row_no for r in valid.collect()) == [0, 3]
-    assert obs.get["rows_in"] - obs.get["rows_out"] == 2
+    assert prepare.validation_counts(df).first().dropped == 2
 
 
 def test_parse_review_event_edge_cases(spark):
