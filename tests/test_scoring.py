@@ -101,3 +101,18 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     a = {r.row_no: r.model_pos for r in scoring.model_scores(df.repartition(parts), loader).collect()}
     b = {r.row_no: r.model_pos for r in scoring.model_scores(df.coalesce(1), loader).collect()}
     assert a == b
+
+
+def test_attach_predictions_last_reply_wins_and_lost_reply_fails(spark):
+    reviews = spark.createDataFrame([("a", "x"), ("b", "y")], "review_id string, text string")
+    replies = spark.createDataFrame(
+        [("a", 1, "neutral", 1, 0.5, None), ("a", 2, "positive", 2, 0.9, None)],
+        "review_id string, reply_seq int, prediction string, class_id int, "
+        "confidence double, error string")
+    got = {r.review_id: r for r in scoring.attach_predictions(reviews, replies).collect()}
+    assert (got["a"].prediction, got["a"].class_id) == ("positive", 2)
+    assert (got["b"].prediction, got["b"].class_id, got["b"].confidence, got["b"].error) == \
+        ("unknown", -1, 0.0, None)
+    out = scoring.inference_outcome(spark.createDataFrame(
+        [("x",), ("",), (None,)], "error string")).first()
+    assert (out.total, out.failed) == (3, 1)

@@ -34,3 +34,20 @@ def test_positions_are_dense_in_order(spark):
     df = spark.range(0, 1000, 7).repartition(5).withColumnRenamed("id", "row_no")
     got = sorted((r.row_no, r.position) for r in with_positions(df, "row_no").collect())
     assert [p for _, p in got] == list(range(1, len(got) + 1))
+
+
+def test_review_csv_round_trip(spark, sf0001):
+    import os
+    import pyspark.sql.functions as F
+    from revsight.sources import tables
+    src = tables.review_export(spark, sf0001)
+    csv_cols = {v: k for k, v in tables.CSV_COLUMNS.items()}
+    out = tempfile.mkdtemp(prefix="reviews-csv-") + "/csv"
+    sinks.write_csv(src.orderBy("row_no").coalesce(1)
+                       .select(*[F.col(c).alias(csv_cols[c]) for c in tables.CSV_COLUMNS.values()]),
+                    out)
+    back = tables.read_reviews_csv(spark, out)
+    want = sorted(tuple(r) for r in src.select("row_no", *tables.CSV_COLUMNS.values()).collect())
+    got = sorted(tuple(r) for r in back.collect())
+    assert got == want
+    assert os.path.isdir(out)
