@@ -163,3 +163,13 @@ def label_distribution(df: DataFrame, score: str = "score",
     return (long.where(F.col("label").isNotNull())
                 .groupBy("kind", "label").agg(F.count(F.lit(1)).alias("n"))
                 .orderBy("kind", F.col("n").desc(), "label"))
+
+
+def join_scores(scores: DataFrame, reviews: DataFrame, key: str = "row_no",
+                how: str = "left") -> DataFrame:
+    """Add review columns to per-review scores by ``key`` (left or inner).
+    Columns present on both sides are taken from the scores."""
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
+    extra = [c for c in reviews.columns if c == key or c not in scores.columns]
+    return scores.join(reviews.select(*extra), key, how)

@@ -91,3 +91,12 @@ def test_histogram_constant_and_max(spark):
     vals = spark.createDataFrame([(float(v),) for v in range(11)], "x double")
     h = equal_width_histogram(vals, F.col("x"), 10).collect()
     assert h[-1].n == 2 and sum(r.n for r in h) == 11
+
+
+def test_join_scores_left_and_inner(spark):
+    scores = spark.createDataFrame([(1, 0.5), (2, -0.1)], "row_no long, compound double")
+    reviews = spark.createDataFrame([(1, 5, "a")], "row_no long, score int, text string")
+    left = {r.row_no: r for r in evaluate.join_scores(scores, reviews).collect()}
+    assert set(left) == {1, 2} and left[2].score is None and left[1].text == "a"
+    inner = evaluate.join_scores(scores, reviews, how="inner").collect()
+    assert [r.row_no for r in inner] == [1]
