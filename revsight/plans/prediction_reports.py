@@ -9,7 +9,6 @@ results for an independent engine; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revsight.operators import evaluate, history, metrics, reports
 from revsight.sources import sinks, tables

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsight.functions.labels import label_from_score
 from revsight.functions.text import clean_for_model
 from revsight.models import ModelLoader, lexicon_model_loader
 from revsight.operators import evaluate, lexicon, prepare, scoring
@@ -111,7 +110,3 @@ def batch_evaluation_run(spark: SparkSession, folder: str, sample: int | None =
     gate_row = sinks.read_json(spark, f"{target}/gate", gate.schema)
     return report.withColumns({"gate_passed": gate_row.select("passed").scalar(),
                                "gate_accuracy": gate_row.select("accuracy").scalar()})
-
-
-def label_frame(df: DataFrame) -> DataFrame:
-    return df.withColumn("true_label", label_from_score("score"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revsight.operators.history import HISTORY_KEY, latest_per_key
@@ -123,7 +122,3 @@ def write_csv(df: DataFrame, target: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ).csv(path)
-
-
-def with_row_order(df: DataFrame, order_col: str) -> DataFrame:
-    return df.orderBy(F.col(order_col))
