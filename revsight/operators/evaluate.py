@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsight.functions.labels import TRUTH_LABELS, truth_class
+from revsight.sources.lookups import collect_bounded
 
 UNKNOWN = "Unknown"
 PREDICTED_LABELS = TRUTH_LABELS + [UNKNOWN]
@@ -54,9 +55,14 @@ def confusion_counts(df: DataFrame, score: str = "score",
                               class_name("_p").alias("predicted"))
                      .agg(F.count(F.lit(1)).alias("n")))
     grid = _grid(df.sparkSession, models)
-    return (grid.join(F.broadcast(counts), ["model", "truth", "predicted"], "left")
-                .select("model", "truth", "predicted",
-                        F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    table = (grid.join(F.broadcast(counts), ["model", "truth", "predicted"], "left")
+                 .select("model", "truth", "predicted",
+                         F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    # The table has 12 rows per model. It is computed once and kept as a
+    # small local frame, so the report's several aggregations over it do not
+    # rescan and rescore the reviews.
+    rows = collect_bounded(table, limit=12 * len(models))
+    return df.sparkSession.createDataFrame(rows, table.schema)
 
 
 def classification_report(counts: DataFrame) -> DataFrame:

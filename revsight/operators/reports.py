@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsight.functions.time import minute_bucket, hour_bucket, hour_label
@@ -223,3 +223,34 @@ def latest_metrics(metrics: DataFrame, n: int = 50) -> DataFrame:
                    .limit(n)
                    .select("metric_row_id", "batch_id", "metric_time", "metric_name",
                            "metric_value", "sentiment"))
+
+
+# Error kinds of failed predictions, tested in this order.
+ERROR_KINDS = [
+    ("empty_message", r"^\s*$"),
+    ("timeout", r"(?i)timed?[ -]?out"),
+    ("server_error", r"^5\d\d\b"),
+    ("client_error", r"^4\d\d\b"),
+    ("model_error", r"(?i)inference failed|model"),
+]
+
+
+def error_kind(error) -> Column:
+    e = F.col(error) if isinstance(error, str) else error
+    out = F.lit("other")
+    for name, pattern in reversed(ERROR_KINDS):
+        out = F.when(e.rlike(pattern), F.lit(name)).otherwise(out)
+    return out
+
+
+def failure_reasons(rt: DataFrame) -> DataFrame:
+    """Failed writes (non-null error) per error kind: count, share of all
+    failed writes, and the first and last time the kind was seen."""
+    failed = rt.where(F.col("error").isNotNull())
+    per_kind = failed.groupBy(error_kind("error").alias("error_kind")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(TS).alias("first_seen"), F.max(TS).alias("last_seen"))
+    # the window runs over the handful of kinds, not over rows
+    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    return (per_kind.select("error_kind", "n", (F.col("n") * 100.0 / total).alias("share_pct"),
+                            "first_seen", "last_seen")
+                    .orderBy(F.col("n").desc(), "error_kind"))

@@ -550,3 +550,23 @@ FROM metric_log ORDER BY metric_time DESC, metric_row_id DESC LIMIT 50
 
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_metrics(tables.metric_log(spark, folder))
+
+
+FAILURE_REASONS_SQL = """
+WITH f AS (
+  SELECT CASE WHEN regexp_matches(error, '^\\s*$') THEN 'empty_message'
+              WHEN regexp_matches(error, '(?i)timed?[ -]?out') THEN 'timeout'
+              WHEN regexp_matches(error, '^5\\d\\d\\b') THEN 'server_error'
+              WHEN regexp_matches(error, '^4\\d\\d\\b') THEN 'client_error'
+              WHEN regexp_matches(error, '(?i)inference failed|model') THEN 'model_error'
+              ELSE 'other' END AS error_kind, processed_at
+  FROM prediction_log WHERE error IS NOT NULL)
+SELECT error_kind, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct,
+       min(processed_at) AS first_seen, max(processed_at) AS last_seen
+FROM f GROUP BY error_kind ORDER BY n DESC, error_kind
+"""
+
+
+def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed writes of the scoring stream grouped by error kind."""
+    return reports.failure_reasons(_rt(spark, folder))

@@ -46,6 +46,7 @@ CASES = [
     (pr.metrics_status, pr.METRICS_STATUS_SQL),
     (pr.metrics_series, pr.METRICS_SERIES_SQL),
     (pr.latest_metrics, pr.LATEST_METRICS_SQL),
+    (pr.failure_reasons, pr.FAILURE_REASONS_SQL),
 ]
 
 
