@@ -32,14 +32,22 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def upsert_history(updates: DataFrame, target: str, key=HISTORY_KEY,
-                   order_col: str | None = "row_id", partition_col: str = "batch_id") -> None:
+                   order_col: str | None = "row_id", partition_col: str = "batch_id",
+                   unique: bool = False, layout: str = "range") -> None:
     """Upsert whole records on ``key``; the latest record of a key wins.
 
     Only the partitions (batches) present in ``updates`` are rewritten.
     Existing rows of those partitions whose key is not updated are kept.
+    ``unique`` declares that ``updates`` already holds one row per key.
+    ``layout`` is passed to ``overwrite_partitions``.
     """
     spark = updates.sparkSession
-    latest = latest_per_key(updates, key, order_col) if order_col else updates.dropDuplicates(key)
+    if unique:
+        latest = updates
+    elif order_col:
+        latest = latest_per_key(updates, key, order_col)
+    else:
+        latest = updates.dropDuplicates(key)
     merged = latest
     if path_exists(spark, target):
         existing = spark.read.schema(updates.schema).parquet(target).select(*updates.columns)
@@ -48,20 +56,24 @@ def upsert_history(updates: DataFrame, target: str, key=HISTORY_KEY,
                         .join(latest.select(*key), key, "left_anti"))
         # Materialise before overwriting the folder that is also being read.
         merged = kept.unionByName(latest).checkpoint()
-    overwrite_partitions(merged, target, partition_col, key)
+    overwrite_partitions(merged, target, partition_col, key, layout)
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "batch_id",
-                         key=None) -> None:
+                         key=None, layout: str = "range") -> None:
     """Replace the partitions present in ``df``; others are left alone.
 
-    Rows are range-partitioned on (partition, key) first: each batch lands
-    in one or a few files, and a batch holding most of the rows is still
-    written by many tasks.
+    ``layout="range"`` range-partitions rows on (partition, key) first, so
+    each of many batches lands in one or a few files and a batch holding
+    most of the rows is still written by many tasks. ``layout="as_is"``
+    writes the rows as they are partitioned, which suits a micro-batch that
+    holds a single batch.
     """
-    order = [partition_col] + [k for k in (key or []) if k != partition_col]
-    (df.repartitionByRange(*order).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
+    if layout == "range":
+        order = [partition_col] + [k for k in (key or []) if k != partition_col]
+        df = df.repartitionByRange(*order)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_col).parquet(target))
 
 
 def read_history(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
