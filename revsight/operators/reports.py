@@ -71,8 +71,14 @@ def max_confidence(rt: DataFrame) -> DataFrame:
 
 # ---- distributions and trends ---------------------------------------------
 
-def sentiment_distribution(df: DataFrame) -> DataFrame:
-    """Rows per prediction value, largest first."""
+def sentiment_distribution(df: DataFrame, minutes: float | None = None, as_of=None,
+                           keep_null: bool = True) -> DataFrame:
+    """Rows per prediction value, largest first; optionally only the last
+    ``minutes`` before ``as_of``, and without the null group."""
+    if minutes is not None:
+        df = trailing(df, minutes, as_of)
+    if not keep_null:
+        df = df.where(F.col("prediction").isNotNull())
     return (df.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
               .orderBy(F.col("n").desc(), F.col("prediction").asc()))
 
@@ -83,10 +89,14 @@ def predictions_per_minute(rt: DataFrame, as_of=None, hours: float = 24) -> Data
              .agg(F.count(F.lit(1)).alias("n")).orderBy("minute"))
 
 
-def confidence_trend(rt: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
-    w = trailing(rt, hours * 60, as_of)
-    return (w.groupBy(minute_bucket(TS).alias("minute"))
-             .agg(F.avg("confidence").alias("avg_confidence")).orderBy("minute"))
+def confidence_trend(rt: DataFrame, as_of=None, hours: float | None = 24,
+                     unit: str = "minute") -> DataFrame:
+    """Mean confidence per minute (or per day) over the last ``hours``
+    (None: all history)."""
+    w = trailing(rt, hours * 60, as_of) if hours is not None else rt
+    bucket = minute_bucket(TS) if unit == "minute" else F.to_date(TS)
+    return (w.groupBy(bucket.alias(unit))
+             .agg(F.avg("confidence").alias("avg_confidence")).orderBy(unit))
 
 
 def confidence_trend_daily(scored: DataFrame) -> DataFrame:
@@ -116,11 +126,15 @@ def sentiment_over_time(rt: DataFrame, as_of=None, minutes: float = 30) -> DataF
              .agg(F.count(F.lit(1)).alias("n")).orderBy("minute", "prediction"))
 
 
-def processed_rate(scored: DataFrame) -> DataFrame:
-    """Scored rows per processing hour label, oldest first."""
-    return (scored.where(F.col(TS).isNotNull())
-                  .groupBy(hour_label(TS).alias("hour"))
-                  .agg(F.count(F.lit(1)).alias("n")).orderBy("hour"))
+def processed_rate(scored: DataFrame, unit: str = "hour", hours: float | None = None,
+                   as_of=None) -> DataFrame:
+    """Scored rows per processing hour label (or day), oldest first; all
+    history by default, or only the last ``hours``."""
+    df = scored.where(F.col(TS).isNotNull())
+    if hours is not None:
+        df = trailing(df, hours * 60, as_of)
+    label = hour_label(TS) if unit == "hour" else F.date_format(TS, "yyyy-MM-dd")
+    return df.groupBy(label.alias(unit)).agg(F.count(F.lit(1)).alias("n")).orderBy(unit)
 
 
 def hourly_counts(rt: DataFrame, n: int = 72) -> DataFrame:

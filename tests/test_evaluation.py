@@ -100,3 +100,20 @@ def test_join_scores_left_and_inner(spark):
     assert set(left) == {1, 2} and left[2].score is None and left[1].text == "a"
     inner = evaluate.join_scores(scores, reviews, how="inner").collect()
     assert [r.row_no for r in inner] == [1]
+
+
+def test_report_variants(spark):
+    t0 = dt.datetime(2026, 3, 2, 10, 30)
+    rows = [(1, t0, "positive", 0.9), (2, t0 - dt.timedelta(days=1), "negative", 0.5),
+            (3, t0, None, 0.0)]
+    df = spark.createDataFrame(rows, "row_id long, processed_at timestamp, prediction string, "
+                                     "confidence double")
+    assert {r.prediction for r in reports.sentiment_distribution(df, keep_null=False).collect()} \
+        == {"positive", "negative"}
+    assert {r.prediction for r in reports.sentiment_distribution(df, minutes=60).collect()} == \
+        {"positive", None}
+    days = reports.confidence_trend(df, hours=None, unit="day").collect()
+    assert [str(r.day) for r in days] == ["2026-03-01", "2026-03-02"]
+    assert [r.day for r in reports.processed_rate(df, unit="day").collect()] == \
+        ["2026-03-01", "2026-03-02"]
+    assert [r.hour for r in reports.processed_rate(df, hours=2).collect()] == ["2026-03-02 10:00"]
