@@ -134,3 +134,11 @@ def write_csv(df: DataFrame, target: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ).csv(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                batch_size: int = 10_000) -> None:
+    """Append rows to a relational table over JDBC (at-least-once: a replayed
+    micro-batch appends again, unlike the Parquet stores)."""
+    (df.write.mode("append").option("batchsize", batch_size)
+       .jdbc(url, table, properties=properties or {}))

@@ -116,3 +116,17 @@ def test_attach_predictions_last_reply_wins_and_lost_reply_fails(spark):
     out = scoring.inference_outcome(spark.createDataFrame(
         [("x",), ("",), (None,)], "error string")).first()
     assert (out.total, out.failed) == (3, 1)
+
+
+@pytest.mark.parametrize("size,parts", [(1, 1), (7, 2), (32, 4), (100, 3)])
+def test_chunk_size_and_partitioning_do_not_change_scores(spark, size, parts):
+    from revsight.operators.scoring import ModelChunkScorer
+    scorer = ModelChunkScorer(LexiconModelLoader({"good": 2.0, "bad": -2.0}))
+    rows = [(i, " ".join(["good"] * (i % 4) + ["bad"] * (i % 3))) for i in range(90)]
+    df = spark.createDataFrame(rows, "row_no long, text string").repartition(parts)
+    out = scoring.score_in_chunks(df, scorer, size=size, backoff=0).collect()
+    got = {r.row_no: (r.prediction, r.class_id, round(r.confidence, 12)) for r in out}
+    ref = {r.row_no: (r.model_label, r.model_class, round(r.model_confidence, 12))
+           for r in scoring.model_scores(df, LexiconModelLoader({"good": 2.0, "bad": -2.0}))
+           .collect()}
+    assert got == ref and len(out) == 90

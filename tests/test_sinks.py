@@ -51,3 +51,12 @@ def test_review_csv_round_trip(spark, sf0001):
     got = sorted(tuple(r) for r in back.collect())
     assert got == want
     assert os.path.isdir(out)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from revsight.__main__ import discover_jobs, main
+    jobs = discover_jobs()
+    assert {"lexicon_sentiment_scores", "stream_score_reviews", "score_distribution"} <= set(jobs)
+    out = tempfile.mkdtemp(prefix="cli-") + "/out"
+    assert main(["score_distribution", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
