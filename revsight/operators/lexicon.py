@@ -163,29 +163,23 @@ def with_lexicon_scores(df: DataFrame, text, lexicon: Lexicon,
                         f"WHEN {sql_in('t', lexicon.negators)} THEN 4 ELSE 0 END)"),
         # 0-based position of the first 'but'; -1 when absent
         "_lx_but": F.array_position("_lx_low", "but") - 1})
-    kinds = F.col("_lx_k")
-    toks = F.col("_lx_toks")
-    has_lower = F.col("_lx_lower")
-    but_at = F.col("_lx_but")
-
-    def score(v, i):
-        sgn = F.signum(v)
-        t = F.get(toks, i)
-        caps = (F.upper(t) == t) & (F.lower(t) != t)
-        v1 = v + F.when(has_lower & caps, F.lit(rules.caps_boost) * sgn).otherwise(0.0)
-        boost = F.lit(0.0)
-        negs = F.lit(0)
-        for d, wgt in enumerate(rules.distance_weights, start=1):
-            prev_k = F.get(kinds, i - d)
-            boost = boost + (F.when(prev_k == 2, rules.booster * wgt)
-                              .when(prev_k == 3, -rules.booster * wgt).otherwise(0.0))
-            negs = negs + F.when(prev_k == 4, 1).otherwise(0)
-        v2 = (v1 + boost * sgn) * F.pow(F.lit(rules.negation), negs)
-        v3 = v2 * (F.when(but_at < 0, 1.0).when(i < but_at, rules.but_before)
-                    .when(i > but_at, rules.but_after).otherwise(1.0))
-        return F.when(v.isNull(), F.lit(0.0)).otherwise(v3)
-
-    staged = staged.withColumn("_lx_scores", F.transform("_lx_v", score))
+    r = rules
+    boosts = " + ".join(
+        f"CASE get(_lx_k, i - {d}) WHEN 2 THEN {r.booster * w!r}D WHEN 3 THEN {-r.booster * w!r}D "
+        f"ELSE 0D END" for d, w in enumerate(r.distance_weights, start=1))
+    negators = " + ".join(f"CASE WHEN get(_lx_k, i - {d}) = 4 THEN 1 ELSE 0 END"
+                          for d in range(1, len(r.distance_weights) + 1))
+    # per token: valence, capitals boost, boosters/dampeners in the valence's
+    # direction, negators, then the 'but' weighting; 0 for non-words
+    score = f"""transform(_lx_v, (v, i) -> CASE WHEN v IS NULL THEN 0D ELSE
+        (v + CASE WHEN _lx_lower AND upper(get(_lx_toks, i)) = get(_lx_toks, i)
+                       AND lower(get(_lx_toks, i)) <> get(_lx_toks, i)
+                  THEN {r.caps_boost!r}D * signum(v) ELSE 0D END
+           + ({boosts}) * signum(v))
+        * power({r.negation!r}D, {negators})
+        * CASE WHEN _lx_but < 0 THEN 1D WHEN i < _lx_but THEN {r.but_before!r}D
+               WHEN i > _lx_but THEN {r.but_after!r}D ELSE 1D END END)"""
+    staged = staged.withColumn("_lx_scores", F.expr(score))
     out = _summarise(staged, "_lx_scores", "_lx_text", rules)
     return out.drop("_lx_text", "_lx_toks", "_lx_low", "_lx_v", "_lx_k", "_lx_lower",
                     "_lx_but", "_lx_scores")
