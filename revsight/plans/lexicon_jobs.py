@@ -124,3 +124,29 @@ def lexicon_agreement_report(spark: SparkSession, folder: str) -> DataFrame:
     counts = evaluate.confusion_counts(scored, predictions={
         "lexicon": evaluate.label_class("lexicon_prediction")})
     return evaluate.classification_report(counts)
+
+
+def product_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and review year (UTC): review count, mean rating and mean
+    lexicon compound, to follow products whose text sentiment drifts from
+    their ratings. Rows without text or review time are left out."""
+    from revsight.functions.labels import review_year
+    s = scored_reviews(spark, folder).where(F.col("review_time").isNotNull())
+    return (s.groupBy("product_id", review_year("review_time").alias("year"))
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+                  F.avg("lexicon_compound").alias("mean_compound"))
+             .orderBy("product_id", "year"))
+
+
+def rating_lexicon_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per star rating: rated reviews with text, and the share whose lexicon
+    label has the opposite polarity to the rating label (Positive text on a
+    Negative rating or the reverse)."""
+    s = scored_reviews(spark, folder).where(F.col("score").isNotNull())
+    truth = label_from_score("score")
+    opposite = (((truth == "Negative") & (F.col("lexicon_prediction") == "Positive")) |
+                ((truth == "Positive") & (F.col("lexicon_prediction") == "Negative")))
+    return (s.groupBy("score").agg(F.count(F.lit(1)).alias("n"),
+                                   F.count_if(opposite).alias("n_opposite"))
+             .withColumn("opposite_pct", F.col("n_opposite") * 100.0 / F.col("n"))
+             .orderBy("score"))

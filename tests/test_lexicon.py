@@ -117,3 +117,27 @@ def test_rules_on_made_up_texts(spark, sf001):
     no_tokens = spark_pdf(L.lexicon_scores(df, lex_df)).set_index("row_no").loc[10]
     assert (no_tokens["lexicon_neg"], no_tokens["lexicon_neu"], no_tokens["lexicon_pos"],
             no_tokens["lexicon_compound"]) == (0.0, 0.0, 0.0, 0.0)
+
+
+def test_added_lexicon_reports_match_pandas(spark, sf001):
+    from revsight.plans import lexicon_jobs as lj
+    scores = spark_pdf(lj.scored_reviews(spark, sf001).select(
+        "row_no", "product_id", "score", "review_time", "lexicon_compound",
+        "lexicon_prediction"))
+    trend = spark_pdf(lj.product_sentiment_trend(spark, sf001))
+    s = scores[scores["review_time"].notna()].copy()
+    s["year"] = pd.to_datetime(s["review_time"], unit="s").dt.year
+    want = s.groupby(["product_id", "year"]).agg(n=("row_no", "size"),
+                                                mean_compound=("lexicon_compound", "mean"))
+    got = trend.set_index(["product_id", "year"])
+    assert len(got) == len(want)
+    for k, row in want.iterrows():
+        assert got.loc[k, "n"] == row["n"]
+        assert abs(got.loc[k, "mean_compound"] - row["mean_compound"]) < 1e-9
+    dis = spark_pdf(lj.rating_lexicon_disagreement(spark, sf001)).set_index("score")
+    r = scores[scores["score"].notna()]
+    for score, grp in r.groupby("score"):
+        truth = "Negative" if score < 3 else "Neutral" if score == 3 else "Positive"
+        opp = {"Negative": "Positive", "Positive": "Negative"}.get(truth)
+        assert dis.loc[score, "n"] == len(grp)
+        assert dis.loc[score, "n_opposite"] == int((grp["lexicon_prediction"] == opp).sum())
