@@ -57,3 +57,22 @@ def failed_view(history: DataFrame) -> DataFrame:
 def realtime_view(log: DataFrame) -> DataFrame:
     """Project predictions into the real-time store's row shape."""
     return log.select(*REALTIME_COLUMNS)
+
+
+def replay_report(log: DataFrame) -> DataFrame:
+    """Per batch: distinct (review_id, batch_id) keys, keys written more than
+    once, and how many of those changed outcome (prediction or failure)
+    between their first and last write. One aggregation per key, then one
+    per batch; both combine map-side."""
+    failed = is_failure().cast("int")
+    per_key = log.groupBy(*HISTORY_KEY).agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.min_by(F.struct(F.col("prediction"), failed.alias("f")), "row_id").alias("first"),
+        F.max_by(F.struct(F.col("prediction"), failed.alias("f")), "row_id").alias("last"))
+    changed = (F.col("writes") > 1) & ~F.col("first").eqNullSafe(F.col("last"))
+    return (per_key.groupBy("batch_id").agg(
+                F.count(F.lit(1)).alias("keys"),
+                F.count_if(F.col("writes") > 1).alias("rewritten_keys"),
+                F.count_if(changed).alias("changed_keys"),
+                F.sum("writes").alias("rows"))
+            .orderBy("batch_id"))

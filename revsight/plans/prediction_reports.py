@@ -570,3 +570,23 @@ FROM f GROUP BY error_kind ORDER BY n DESC, error_kind
 def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Failed writes of the scoring stream grouped by error kind."""
     return reports.failure_reasons(_rt(spark, folder))
+
+
+REPLAY_REPORT_SQL = """
+WITH k AS (
+  SELECT review_id, batch_id, count(*) AS writes,
+         arg_min(prediction, row_id) AS p0, arg_max(prediction, row_id) AS p1,
+         arg_min(CASE WHEN coalesce(error, '') <> '' THEN 1 ELSE 0 END, row_id) AS f0,
+         arg_max(CASE WHEN coalesce(error, '') <> '' THEN 1 ELSE 0 END, row_id) AS f1
+  FROM prediction_log GROUP BY review_id, batch_id)
+SELECT batch_id, count(*) AS keys, count(*) FILTER (WHERE writes > 1) AS rewritten_keys,
+       count(*) FILTER (WHERE writes > 1 AND (p0 IS DISTINCT FROM p1 OR f0 <> f1)) AS changed_keys,
+       sum(writes) AS rows
+FROM k GROUP BY batch_id ORDER BY batch_id
+"""
+
+
+def replay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches whose predictions were written more than once, and whether a
+    rewrite changed the outcome."""
+    return history.replay_report(_rt(spark, folder))

@@ -47,6 +47,7 @@ CASES = [
     (pr.metrics_series, pr.METRICS_SERIES_SQL),
     (pr.latest_metrics, pr.LATEST_METRICS_SQL),
     (pr.failure_reasons, pr.FAILURE_REASONS_SQL),
+    (pr.replay_report, pr.REPLAY_REPORT_SQL),
 ]
 
 
