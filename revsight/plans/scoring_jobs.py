@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revsight.functions.labels import label_from_score
 from revsight.functions.text import clean_for_model
 from revsight.models import ModelLoader, lexicon_model_loader
 from revsight.operators import evaluate, lexicon, prepare, scoring
@@ -90,10 +91,12 @@ def batch_evaluation_run(spark: SparkSession, folder: str, sample: int | None =
     valid = prepare.validate_reviews(reviews)
     checked = prepare.validation_counts(reviews).first()
     raw = sinks.stage_parquet(prepare.first_n(valid, sample), f"{target}/raw")
-    labelled = sinks.stage_parquet(prepare.label_reviews(raw), f"{target}/preprocessed")
-    # both scorers read the raw review text, as the batch pipeline does
-    scored = both_scorers(labelled.drop("text").join(raw.select("row_no", "text"), "row_no"),
-                          tables.lexicon(spark, folder), _loader(spark, folder, load_model))
+    sinks.stage_parquet(prepare.label_reviews(raw), f"{target}/preprocessed")
+    # both scorers read the raw review text, as the batch pipeline does; the
+    # label needs only the rating, so no join back to the stripped stage
+    labelled = raw.withColumn("true_label", label_from_score("score"))
+    scored = both_scorers(labelled, tables.lexicon(spark, folder),
+                          _loader(spark, folder, load_model))
     scored = sinks.stage_parquet(scored, f"{target}/scored")
     counts = evaluate.confusion_counts(scored, predictions={
         "lexicon": evaluate.label_class("lexicon_prediction"),
