@@ -117,3 +117,35 @@ def test_report_variants(spark):
     assert [r.day for r in reports.processed_rate(df, unit="day").collect()] == \
         ["2026-03-01", "2026-03-02"]
     assert [r.hour for r in reports.processed_rate(df, hours=2).collect()] == ["2026-03-02 10:00"]
+
+
+def test_exact_quantiles_with_a_hot_value_across_partitions(spark):
+    import numpy as np
+    from revsight.operators.quantiles import exact_quantiles
+    from revsight.operators.ordering import with_positions
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, n in (("a", 3000), ("b", 1001), ("c", 1)):
+        vals = rng.normal(size=n)
+        vals[: n // 3] = 5.0  # a third of the group holds one value
+        rows += [(g, float(v)) for v in vals]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(7)
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "x", [0.1, 0.25, 0.5, 0.9])
+           .collect()}
+    for g in ("a", "b", "c"):
+        xs = np.array([x for k, x in rows if k == g])
+        for q in (0.1, 0.25, 0.5, 0.9):
+            assert abs(got[(g, q)] - np.percentile(xs, q * 100)) < 1e-12
+    pos = with_positions(df.withColumn("k", F.monotonically_increasing_id()), "x")
+    assert sorted(r.position for r in pos.collect()) == list(range(1, len(rows) + 1))
+
+
+def test_history_merge_with_a_hot_key(spark):
+    # one (review, batch) key written as often as all others together
+    rows = [(i, "hot", 1, f"p{i}") for i in range(3000)] + \
+           [(3000 + i, f"r{i}", i % 7, "x") for i in range(3000)]
+    df = spark.createDataFrame(rows, "row_id long, review_id string, batch_id long, "
+                                     "prediction string").repartition(9)
+    merged = {(r.review_id, r.batch_id): r for r in history.merge_history(df).collect()}
+    assert len(merged) == 3001
+    assert merged[("hot", 1)].row_id == 2999 and merged[("hot", 1)].prediction == "p2999"
