@@ -12,8 +12,11 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "revsight", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session configured the way the jobs expect."""
+                  shuffle_partitions: int | None = None, max_partition_bytes: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session configured the way the jobs expect: UTC,
+    adaptive execution with partition coalescing and skew-join splitting,
+    Arrow transfer for pandas functions, no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,6 +29,10 @@ def build_session(app_name: str = "revsight", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+    if checkpoint_dir:
+        builder = builder.config(_CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     use_utc(spark)
     return spark
