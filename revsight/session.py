@@ -48,23 +48,29 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach.
-    Only a local session without the setting gets a fresh folder of its own.
+    Only a local session without the setting gets a fresh folder of its own
+    (one per application).
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
+    root = sc.getConf().get(_CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        root = sc._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {_CHECKPOINT_KEY} to a folder on shared storage before running this job")
-        root = tempfile.mkdtemp(prefix="revsight-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="revsight-ckpt-")
+            _LOCAL_ROOTS[sc.applicationId] = root
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(root)
     return root
