@@ -60,3 +60,29 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/out"
     assert main(["score_distribution", "--tables", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_review_csv_edge_cases(spark):
+    import os
+    from revsight.operators.prepare import build_events
+    from revsight.sources import tables
+    folder = tempfile.mkdtemp(prefix="reviews-edge-")
+    # made-up export lines: quotes, comma and newline inside a field, NA text,
+    # a decimal score and empty vote counts
+    lines = [
+        "Id,ProductId,UserId,ProfileName,HelpfulnessNumerator,HelpfulnessDenominator,Score,Time,Summary,Text",
+        '1,B01,A1,"Doe, ""J""",1,2,5,1300000000,Nice,"He said ""great"", then\nleft"',
+        "2,B02,A2,NA,,,4.0,1300000001,,NA",
+        ',B03,A3,X,0,0,3,1300000002,"  padded  ",""',
+    ]
+    with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = tables.read_reviews_csv(spark, folder)
+    got = {r.row_no: r for r in df.collect()}
+    assert sorted(got) == [0, 1, 2]
+    assert got[0].profile_name == 'Doe, "J"' and got[0].text == 'He said "great", then\nleft'
+    assert got[1].profile_name == "NA" and got[1].text == "NA" and got[1].score is None
+    assert got[1].helpfulness_numerator is None and got[2].id is None and got[2].text == ""
+    ev = {r.row_no: r for r in build_events(df).collect()}
+    assert (ev[1].helpfulness_numerator, ev[1].score, ev[1].summary) == (0, None, "")
+    assert ev[2].review_id == "2" and ev[2].summary == "padded"
