@@ -30,7 +30,3 @@ def word_list(df: DataFrame, column: str = "word", limit: int = MAX_INLINE_ROWS)
     """Distinct non-null values of one column, size-checked."""
     rows = collect_bounded(df.select(column).where(df[column].isNotNull()).distinct(), limit)
     return sorted(r[0] for r in rows)
-
-
-def fits_inline(df: DataFrame, limit: int = MAX_INLINE_ROWS) -> bool:
-    return df.limit(limit + 1).count() <= limit
