@@ -13,7 +13,12 @@ def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
     which leaves text scoring on one core. Large inputs already arrive in
     many partitions and are not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    if parts >= cores:
         return df
     return df.repartition(cores * per_core)
