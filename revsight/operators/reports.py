@@ -183,9 +183,17 @@ def latency_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
     return equal_width_histogram(scored, "api_latency_ms", bins)
 
 
-def confidence_vs_rating(scored: DataFrame) -> DataFrame:
-    return (scored.where(F.col("score").isNotNull())
-                  .select("review_id", "batch_id", "score", "confidence", "prediction"))
+def confidence_vs_rating(scored: DataFrame, limit: int | None = None,
+                         places: int | None = None) -> DataFrame:
+    """(rating, confidence, prediction) of rated rows: all of them, or a
+    panel's ``limit`` rows (first by review and batch) with confidence
+    rounded to ``places``."""
+    rated = scored.where(F.col("score").isNotNull())
+    conf = F.round("confidence", places) if places is not None else F.col("confidence")
+    out = rated.select("review_id", "batch_id", "score", conf.alias("confidence"), "prediction")
+    if limit:
+        out = out.orderBy("review_id", "batch_id").limit(limit)
+    return out
 
 
 def high_confidence(scored: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -202,12 +210,19 @@ def sentiment_by_entity(scored: DataFrame, key: str = "product_id",
 
 # ---- newest rows ----------------------------------------------------------------
 
-def latest_predictions(rt: DataFrame, n: int = 50) -> DataFrame:
-    return (rt.orderBy(F.col(TS).desc(), F.col("row_id").desc()).limit(n)
+def latest_predictions(rt: DataFrame, n: int = 50, rounded: bool = True,
+                       text_chars: int | None = 100, minutes: float | None = None,
+                       as_of=None) -> DataFrame:
+    """The ``n`` newest rows (ties by row_id): the dashboard's 50 with
+    confidence to 3 and latency to 2 places and text cut to 100 characters,
+    or the API's 10 / the card's 100 whole rows, optionally within a range."""
+    df = time_range(rt, minutes, as_of) if minutes is not None else rt
+    conf = F.round("confidence", 3) if rounded else F.col("confidence")
+    lat = F.round("api_latency_ms", 2) if rounded else F.col("api_latency_ms")
+    text = F.substring("text", 1, text_chars) if text_chars else F.col("text")
+    return (df.orderBy(F.col(TS).desc(), F.col("row_id").desc()).limit(n)
               .select("row_id", TS, "review_id", "product_id", "score", "prediction",
-                      F.round("confidence", 3).alias("confidence"),
-                      F.round("api_latency_ms", 2).alias("api_latency_ms"),
-                      F.substring("text", 1, 100).alias("text")))
+                      conf.alias("confidence"), lat.alias("api_latency_ms"), text.alias("text")))
 
 
 def low_confidence(rt: DataFrame, as_of=None, minutes: float = 30,

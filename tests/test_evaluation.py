@@ -149,3 +149,20 @@ def test_history_merge_with_a_hot_key(spark):
     merged = {(r.review_id, r.batch_id): r for r in history.merge_history(df).collect()}
     assert len(merged) == 3001
     assert merged[("hot", 1)].row_id == 2999 and merged[("hot", 1)].prediction == "p2999"
+
+
+def test_panel_variants(spark):
+    t0 = dt.datetime(2026, 3, 2, 10, 30)
+    rows = [(i, f"r{i}", 1, 5, 0.123456, 12.3456, t0 - dt.timedelta(minutes=i), "x" * 150,
+             "positive", "P") for i in range(60)]
+    df = spark.createDataFrame(rows, "row_id long, review_id string, batch_id long, score int, "
+                                     "confidence double, api_latency_ms double, "
+                                     "processed_at timestamp, text string, prediction string, "
+                                     "product_id string")
+    panel = reports.confidence_vs_rating(df, limit=5, places=2).collect()
+    assert len(panel) == 5 and all(r.confidence == 0.12 for r in panel)
+    assert reports.confidence_vs_rating(df).count() == 60
+    api = reports.latest_predictions(df, n=10, rounded=False, text_chars=None).collect()
+    assert [r.row_id for r in api] == list(range(10)) and len(api[0].text) == 150
+    ranged = reports.latest_predictions(df, minutes=30).collect()
+    assert len(ranged) == 31 and len(ranged[0].text) == 100 and ranged[0].confidence == 0.123
