@@ -113,11 +113,14 @@ def latency_trend(rt: DataFrame, as_of=None, hours: float = 24) -> DataFrame:
              .agg(F.avg("api_latency_ms").alias("avg_latency_ms")).orderBy("minute"))
 
 
-def confidence_by_sentiment(df: DataFrame) -> DataFrame:
-    return (df.groupBy("prediction")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.round(F.avg("confidence"), 3).alias("avg_confidence"))
-              .orderBy("prediction"))
+def confidence_by_sentiment(df: DataFrame, rounded: bool = True) -> DataFrame:
+    """Mean confidence and count per prediction: rounded to 3 places and
+    ordered by label, or unrounded with the highest mean first."""
+    agg = df.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"),
+                                       F.avg("confidence").alias("avg_confidence"))
+    if rounded:
+        return agg.withColumn("avg_confidence", F.round("avg_confidence", 3)).orderBy("prediction")
+    return agg.orderBy(F.col("avg_confidence").desc(), "prediction")
 
 
 def sentiment_over_time(rt: DataFrame, as_of=None, minutes: float = 30) -> DataFrame:
