@@ -41,6 +41,7 @@ PROFILE_REVIEWS_SQL = _profile_sql("quantile_cont(CAST({c} AS DOUBLE), {q})")
 
 
 def profile_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, mean, deviation, extremes and exact quartiles of the numeric columns."""
     return explore.profile_columns(_reviews(spark, folder))
 
 
@@ -55,6 +56,7 @@ SELECT score, count(*) AS n FROM review_export GROUP BY score ORDER BY score NUL
 
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per star rating, null included."""
     return explore.score_distribution(_reviews(spark, folder))
 
 
@@ -66,6 +68,7 @@ FROM review_export WHERE score IS NOT NULL GROUP BY 1
 
 
 def sentiment_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of reviews per rating label."""
     return explore.sentiment_split(_reviews(spark, folder))
 
 
@@ -78,6 +81,7 @@ GROUP BY ROLLUP (1)
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and mean rating per review year, plus an overall row."""
     return explore.yearly_trend(_reviews(spark, folder))
 
 
@@ -95,6 +99,7 @@ FROM range(1, 31) g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin ORDER BY 1
 
 
 def length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Thirty equal-width bins of text length."""
     return explore.length_histogram(_reviews(spark, folder))
 
 
@@ -105,6 +110,7 @@ WHERE score IS NOT NULL AND text IS NOT NULL GROUP BY score ORDER BY score
 
 
 def length_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean text length per star rating."""
     return explore.length_by_score(_reviews(spark, folder))
 
 
@@ -125,6 +131,7 @@ GROUP BY ALL ORDER BY 1
 
 
 def word_count_box(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of word count per rating label."""
     return explore.word_count_box(_reviews(spark, folder))
 
 
@@ -139,6 +146,7 @@ FROM c ORDER BY n DESC, term LIMIT 200
 
 
 def summary_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 most frequent summary terms without stop words."""
     stop = word_list(tables.stop_words(spark, folder))
     return explore.summary_terms_top(_reviews(spark, folder), stop)
 
@@ -164,6 +172,7 @@ CORRELATION_MATRIX_SQL = _corr_sql()
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations of rating, helpfulness, length and word count."""
     return explore.correlation_matrix(_reviews(spark, folder))
 
 
@@ -175,6 +184,7 @@ ORDER BY n DESC, product_id LIMIT 10
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most reviewed products."""
     return explore.top_products(_reviews(spark, folder))
 
 
@@ -185,6 +195,7 @@ FROM review_export
 
 
 def text_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Character and word count of each review text."""
     return explore.text_stats(_reviews(spark, folder))
 
 
@@ -196,4 +207,5 @@ FROM review_export
 
 
 def helpfulness_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful share of votes per review (a zero denominator counts as one)."""
     return explore.helpfulness(_reviews(spark, folder))

@@ -21,6 +21,7 @@ def scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lexicon_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon shares, compound and label of each review text."""
     return scored_reviews(spark, folder).select("row_no", *lexicon.SCORE_COLUMNS)
 
 

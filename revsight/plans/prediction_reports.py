@@ -60,6 +60,7 @@ QUALIFY row_number() OVER (PARTITION BY review_id, batch_id ORDER BY row_id DESC
 
 
 def scored_reviews_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged history rows whose error is null or empty."""
     return _scored(spark, folder).select(
         "row_id", "review_id", "batch_id", "score", "prediction", "class_id",
         "confidence", "api_latency_ms", "processed_at")
@@ -74,6 +75,7 @@ QUALIFY row_number() OVER (PARTITION BY review_id, batch_id ORDER BY row_id DESC
 
 
 def failed_records_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged history rows that carry a non-empty error message."""
     return _failed(spark, folder).select(
         "row_id", "review_id", "batch_id", "error", "api_latency_ms", "processed_at")
 
@@ -99,6 +101,7 @@ TOTAL_PREDICTIONS_SQL = "SELECT count(*) AS total FROM prediction_log"
 
 
 def total_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of stored prediction rows."""
     return reports.total_predictions(_rt(spark, folder))
 
 
@@ -109,6 +112,7 @@ WHERE processed_at > (SELECT max(processed_at) FROM prediction_log) - INTERVAL 5
 
 
 def live_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written in the five minutes before the newest row."""
     return reports.live_rate(_rt(spark, folder))
 
 
@@ -116,6 +120,7 @@ AVG_CONFIDENCE_SQL = "SELECT round(avg(confidence), 3) AS avg_confidence FROM pr
 
 
 def avg_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean confidence of all stored rows (failures count 0.0), to 3 places."""
     return reports.avg_confidence(_rt(spark, folder))
 
 
@@ -123,6 +128,7 @@ AVG_LATENCY_SQL = "SELECT round(avg(api_latency_ms), 2) AS avg_latency_ms FROM p
 
 
 def avg_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean scoring latency of rows that have one, to 2 places."""
     return reports.avg_latency(_rt(spark, folder))
 
 
@@ -130,6 +136,7 @@ MAX_CONFIDENCE_SQL = "SELECT max(confidence) AS max_confidence FROM prediction_l
 
 
 def max_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest stored confidence."""
     return reports.max_confidence(_rt(spark, folder))
 
 
@@ -141,6 +148,7 @@ SELECT prediction, count(*) AS n FROM prediction_log GROUP BY prediction ORDER B
 
 
 def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows per predicted label, largest first."""
     return reports.sentiment_distribution(_rt(spark, folder))
 
 
@@ -152,6 +160,7 @@ GROUP BY prediction ORDER BY n DESC, prediction
 
 
 def sentiment_distribution_24h(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per predicted label over the last 24 hours, largest first."""
     rt = _rt(spark, folder)
     return reports.sentiment_distribution(reports.trailing(rt, 24 * 60))
 
@@ -164,6 +173,7 @@ GROUP BY 1 ORDER BY 1
 
 
 def predictions_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per minute over the last 24 hours; empty minutes are absent."""
     return reports.predictions_per_minute(_rt(spark, folder))
 
 
@@ -176,6 +186,7 @@ GROUP BY 1 ORDER BY 1
 
 
 def confidence_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean confidence per minute over the last 24 hours."""
     return reports.confidence_trend(_rt(spark, folder))
 
 
@@ -189,6 +200,7 @@ GROUP BY 1 ORDER BY 1
 
 
 def latency_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean latency per minute over the last 24 hours, skipping rows without one."""
     return reports.latency_trend(_rt(spark, folder))
 
 
@@ -199,6 +211,7 @@ FROM prediction_log GROUP BY prediction ORDER BY prediction
 
 
 def confidence_by_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and mean confidence (3 places) per predicted label."""
     return reports.confidence_by_sentiment(_rt(spark, folder))
 
 
@@ -212,6 +225,7 @@ GROUP BY 1, 2 ORDER BY 1, 2
 
 
 def sentiment_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per minute and label in the 30 minutes up to the newest row."""
     return reports.sentiment_over_time(_rt(spark, folder))
 
 
@@ -222,6 +236,7 @@ FROM prediction_log GROUP BY 1 ORDER BY 1 DESC LIMIT 72
 
 
 def hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the 72 newest hours that have rows."""
     return reports.hourly_counts(_rt(spark, folder))
 
 
@@ -234,6 +249,7 @@ FROM prediction_log ORDER BY processed_at DESC, row_id DESC LIMIT 50
 
 
 def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 newest rows with rounded confidence and latency and cut text."""
     return reports.latest_predictions(_rt(spark, folder))
 
 
@@ -248,6 +264,7 @@ ORDER BY processed_at DESC, row_id DESC LIMIT 30
 
 
 def low_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 newest rows below 0.60 confidence in the last 30 minutes."""
     return reports.low_confidence(_rt(spark, folder))
 
 
@@ -268,6 +285,7 @@ FROM s WHERE processed_at IS NOT NULL GROUP BY 1 ORDER BY 1
 
 
 def processed_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows per processing hour, oldest first."""
     return reports.processed_rate(_scored(spark, folder))
 
 
@@ -278,6 +296,7 @@ FROM s WHERE processed_at IS NOT NULL GROUP BY 1 ORDER BY 1
 
 
 def confidence_trend_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and mean confidence of scored rows per processing day."""
     return reports.confidence_trend_daily(_scored(spark, folder))
 
 
@@ -291,6 +310,7 @@ SELECT (SELECT count(*) FROM s) AS scored, (SELECT count(*) FROM f) AS failed,
 
 
 def analytics_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored and failed counts with mean confidence and latency of scored rows."""
     return reports.analytics_summary(_history(spark, folder))
 
 
@@ -301,6 +321,7 @@ SELECT CASE WHEN (SELECT count(*) FROM h) = 0 THEN NULL
 
 
 def error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of merged predictions that failed."""
     return reports.error_rate(_history(spark, folder))
 
 
@@ -310,6 +331,7 @@ SELECT score, prediction, count(*) AS n FROM s GROUP BY 1, 2 ORDER BY score NULL
 
 
 def sentiment_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows per star rating and predicted label."""
     return reports.sentiment_by_rating(_scored(spark, folder))
 
 
@@ -332,6 +354,7 @@ CONFIDENCE_HISTOGRAM_SQL = _histogram_sql("confidence", 10)
 
 
 def confidence_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal-width bins of scored confidence."""
     return reports.confidence_histogram(_scored(spark, folder))
 
 
@@ -339,6 +362,7 @@ LATENCY_HISTOGRAM_SQL = _histogram_sql("api_latency_ms", 20)
 
 
 def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty equal-width bins of scored latency."""
     return reports.latency_histogram(_scored(spark, folder))
 
 
@@ -348,6 +372,7 @@ SELECT review_id, batch_id, score, confidence, prediction FROM s WHERE score IS
 
 
 def confidence_vs_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating, confidence and label of every rated scored row."""
     return reports.confidence_vs_rating(_scored(spark, folder))
 
 
@@ -357,6 +382,7 @@ SELECT review_id, batch_id, score, prediction, confidence FROM s WHERE confidenc
 
 
 def high_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows with confidence of at least 0.8."""
     return reports.high_confidence(_scored(spark, folder))
 
 
@@ -372,6 +398,7 @@ FROM s GROUP BY product_id
 
 
 def sentiment_by_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted-label counts per product, one column per label."""
     return reports.sentiment_by_entity(_scored(spark, folder))
 
 
@@ -390,6 +417,7 @@ ORDER BY kind, n DESC, label
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of rating labels and of stored predictions in the merged history."""
     return evaluate.label_distribution(_history(spark, folder))
 
 
@@ -415,6 +443,7 @@ def _counts(spark, folder) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating label against predicted class, failures as their own column."""
     return _counts(spark, folder).select("truth", "predicted", "n")
 
 
@@ -448,6 +477,7 @@ SELECT 'model', 'weighted avg', sum(precision * support) / sum(support),
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with accuracy and averages."""
     return evaluate.classification_report(_counts(spark, folder))
 
 
@@ -528,6 +558,7 @@ SELECT count(DISTINCT batch_id) AS batches, count(*) AS metric_rows FROM metric_
 
 
 def metrics_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct batches and rows of the metric store."""
     return reports.metrics_status(tables.metric_log(spark, folder))
 
 
@@ -539,6 +570,7 @@ ORDER BY time, metric_row_id
 
 
 def metrics_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric values of the last hour, oldest first."""
     return reports.metrics_series(tables.metric_log(spark, folder))
 
 
@@ -549,6 +581,7 @@ FROM metric_log ORDER BY metric_time DESC, metric_row_id DESC LIMIT 50
 
 
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 newest metric rows."""
     return reports.latest_metrics(tables.metric_log(spark, folder))
 
 
