@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from revsight.functions.labels import compound_label
 from revsight.functions.text import split_ws
 from revsight.functions.sql import sql_double_list, sql_in, sql_map
-from revsight.operators.parallel import spread
 from revsight.sources.lookups import LookupTooLarge, collect_bounded
 
 # Tunable constants of the scorer, with the published defaults.
@@ -58,7 +57,7 @@ class LexiconRules:
 DEFAULT_RULES = LexiconRules()
 
 # Largest lexicon carried inside the expression of the inline plan.
-MAX_INLINE_LEXICON = 20_000
+MAX_INLINE_LEXICON = 200_000
 
 SCORE_COLUMNS = ["lexicon_neg", "lexicon_neu", "lexicon_pos", "lexicon_compound",
                  "lexicon_prediction"]
@@ -196,7 +195,7 @@ def lexicon_scores(df: DataFrame, lexicon_table: DataFrame, text: str = "text",
         lex = Lexicon.from_table(lexicon_table)
     except LookupTooLarge:
         return lexicon_scores_joined(df, lexicon_table, text=text, rules=rules, key=key)
-    return with_lexicon_scores(spread(df.where(F.col(text).isNotNull())), text, lex, rules)
+    return with_lexicon_scores(df.where(F.col(text).isNotNull()), text, lex, rules)
 
 
 def lexicon_scores_joined(df: DataFrame, lexicon_table: DataFrame, text: str = "text",

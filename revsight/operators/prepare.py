@@ -56,7 +56,7 @@ def validate_reviews(df: DataFrame) -> DataFrame:
     require_columns(df)
     if "profile_name" not in df.columns:
         df = df.withColumn("profile_name", F.lit(None).cast("string"))
-    return df.where(_has_text_and_rating()).withColumn("score", F.col("score").cast("int"))
+    return df.where(_has_text_and_rating()).withColumn("score", F.col("score").try_cast("int"))
 
 
 def validation_counts(df: DataFrame) -> DataFrame:
@@ -70,17 +70,18 @@ def validation_counts(df: DataFrame) -> DataFrame:
 def build_events(df: DataFrame) -> DataFrame:
     """Review events from export lines.
 
-    The id falls back to the line number, vote counts default to 0, and
+    The id falls back to the line number, vote counts default to 0 (also
+    where they don't fit an integer; such a score becomes null), and
     summary and text are stripped of outer whitespace (null becomes '').
     """
     return df.select(
         "row_no",
         F.coalesce(F.col("id").cast("string"), F.col("row_no").cast("string")).alias("review_id"),
         "product_id", "user_id", "profile_name",
-        F.coalesce(F.col("helpfulness_numerator"), F.lit(0)).cast("int").alias("helpfulness_numerator"),
-        F.coalesce(F.col("helpfulness_denominator"), F.lit(0)).cast("int").alias("helpfulness_denominator"),
-        F.col("score").cast("int").alias("score"),
-        F.col("review_time").cast("long").alias("review_time"),
+        F.coalesce(F.col("helpfulness_numerator").try_cast("int"), F.lit(0)).alias("helpfulness_numerator"),
+        F.coalesce(F.col("helpfulness_denominator").try_cast("int"), F.lit(0)).alias("helpfulness_denominator"),
+        F.col("score").try_cast("int").alias("score"),
+        F.col("review_time").try_cast("long").alias("review_time"),
         strip_ws(F.coalesce(F.col("summary"), F.lit(""))).alias("summary"),
         strip_ws(F.coalesce(F.col("text"), F.lit(""))).alias("text"))
 

@@ -23,42 +23,32 @@ def exact_quantiles(df: DataFrame, group: str, value: str, qs: list[float]) -> D
     ``df`` holds (group, value); null values are ignored. Returns
     (group, q, quantile) with one row per group and q.
     """
-    # ``t`` breaks ties so a run of equal values (a hot value holding a
-    # third of the rows) still spreads over many range partitions
-    vals = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
-              .where(F.col("x").isNotNull())
-              .withColumn("t", F.monotonically_increasing_id()))
-    ranked = (vals.repartitionByRange("g", "x", "t").sortWithinPartitions("g", "x", "t")
-                  .select("g", "x", F.spark_partition_id().alias("pid"),
-                          F.monotonically_increasing_id().alias("mid")))
-    # position inside the partition: the id's low 33 bits count rows
-    ranked = ranked.withColumn("i", F.col("mid") - F.shiftleft(F.col("pid").cast("long"), 33))
-    # Partition ids must mean the same thing for the counts and for the
-    # rows, so the ranked values are written once, as a table in the shared
-    # checkpoint folder, and both read that copy.
-    ranked = stage_parquet(ranked.select("g", "x", "pid", "i"),
+    counted = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
+                 .where(F.col("x").isNotNull())
+                 .groupBy("g", "x").agg(F.count(F.lit(1)).alias("c")))
+    # Partition ids must mean the same thing for the sizes and for the values,
+    # so the sorted values are written once and both read that copy.
+    values = stage_parquet(counted.repartitionByRange("g", "x").withColumn("pid", F.spark_partition_id()),
                            run_folder(df.sparkSession, "quantile_ranks"))
-    sizes = ranked.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("c"))
-    # rows in earlier partitions (a table of one row per partition) ...
-    before_part = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    part_off = (sizes.groupBy("pid").agg(F.sum("c").alias("pc"))
-                     .select("pid", F.coalesce(F.sum("pc").over(before_part), F.lit(0)).alias("poff")))
-    # ... and rows of smaller groups (one row per group) turn a global
-    # sorted position into a rank within the group
-    counts = sizes.groupBy("g").agg(F.sum("c").alias("n"))
-    before_group = Window.orderBy("g").rowsBetween(Window.unboundedPreceding, -1)
-    group_off = counts.select("g", F.coalesce(F.sum("n").over(before_group), F.lit(0)).alias("goff"))
-    targets = (counts.select("g", "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
-               .select("g", "q", "n", (F.col("q") * (F.col("n") - 1)).alias("p"))
-               .select("g", "q", "p", F.floor("p").alias("lo"), F.ceil("p").alias("hi")))
-    wanted = targets.select("g", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank")) \
-                    .distinct()
-    at_rank = (ranked.join(F.broadcast(part_off), "pid").join(F.broadcast(group_off), "g")
-                     .select("g", "x", (F.col("poff") + F.col("i") - F.col("goff")).alias("rank"))
-                     .join(F.broadcast(wanted), ["g", "rank"], "left_semi"))
-    lo = at_rank.select("g", F.col("rank").alias("lo"), F.col("x").alias("x_lo"))
-    hi = at_rank.select("g", F.col("rank").alias("hi"), F.col("x").alias("x_hi"))
-    return (targets.join(lo, ["g", "lo"]).join(hi, ["g", "hi"])
+    # rows of the group in earlier partitions (one row per group and partition)
+    before_part = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (values.groupBy("g", "pid").agg(F.sum("c").alias("size"))
+             .select("g", "pid", F.coalesce(F.sum("size").over(before_part), F.lit(0)).alias("before")))
+    here = Window.partitionBy("g", "pid").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (values.withColumn("upto", F.sum("c").over(here)).join(sizes, ["g", "pid"])
+              .select("g", "x", (F.col("before") + F.col("upto") - F.col("c")).alias("first"),
+                      (F.col("before") + F.col("upto") - 1).alias("last")))
+    targets = (values.groupBy("g").agg(F.sum("c").alias("n"))
+               .select("g", "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+               .select("g", "q", (F.col("q") * (F.col("n") - 1)).alias("p")))
+
+    def at(rank, out: str) -> DataFrame:
+        """The value at each target's rank; a few rows per group."""
+        wanted = targets.select("g", "q", rank("p").alias("rank"))
+        return (ranked.join(F.broadcast(wanted), "g").where("rank BETWEEN first AND last")
+                      .select("g", "q", F.col("x").alias(out)))
+
+    return (targets.join(at(F.floor, "x_lo"), ["g", "q"]).join(at(F.ceil, "x_hi"), ["g", "q"])
                    .select(F.col("g").alias(group), "q",
-                           (F.col("x_lo") + (F.col("p") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo")))
+                           (F.col("x_lo") + (F.col("p") - F.floor("p")) * (F.col("x_hi") - F.col("x_lo")))
                            .alias("quantile")))

@@ -16,7 +16,7 @@ from revsight.sources import sinks, tables
 
 def scored_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows with text, with the five lexicon score columns."""
-    return lexicon.lexicon_scores(tables.review_export(spark, folder),
+    return lexicon.lexicon_scores(tables.review_texts(spark, folder),
                                   tables.lexicon(spark, folder))
 
 
@@ -100,7 +100,7 @@ EXPORT_COLUMNS = ["row_no", "score", "true_label", "summary", "text", "lexicon_c
 def export_scored_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the lexicon-scored evaluation table as CSV (with the run's
     parameters and report as JSON) and return the file read back."""
-    valid = prepare.validate_reviews(tables.review_export(spark, folder))
+    valid = prepare.validate_reviews(tables.review_texts(spark, folder))
     labelled = valid.withColumn("true_label", label_from_score("score"))
     scored = lexicon.lexicon_scores(labelled, tables.lexicon(spark, folder))
     table = scored.select(*EXPORT_COLUMNS)
@@ -120,7 +120,7 @@ def lexicon_agreement_report(spark: SparkSession, folder: str) -> DataFrame:
     """How well does text sentiment agree with the star rating? Validated
     export rows, labelled by rating, scored by the lexicon, and reported per
     class with accuracy and macro and weighted means."""
-    valid = prepare.validate_reviews(tables.review_export(spark, folder))
+    valid = prepare.validate_reviews(tables.review_texts(spark, folder))
     scored = lexicon.lexicon_scores(valid, tables.lexicon(spark, folder))
     counts = evaluate.confusion_counts(scored, predictions={
         "lexicon": evaluate.label_class("lexicon_prediction")})

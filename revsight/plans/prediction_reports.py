@@ -47,7 +47,7 @@ def dedupe_prediction_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the log into the history table and return the merged rows."""
     merged = _history(spark, folder)
     target = run_folder(spark, "prediction_history")
-    sinks.upsert_history(merged, target)
+    sinks.upsert_history(merged, target, unique=True)
     return sinks.read_history(spark, target, merged.schema).select(*HISTORY_COLUMNS)
 
 
@@ -91,7 +91,7 @@ def realtime_view(spark: SparkSession, folder: str) -> DataFrame:
     """Append the log in the real-time row shape to the store and read it back."""
     rows = history.realtime_view(_rt(spark, folder))
     target = run_folder(spark, "realtime_predictions")
-    sinks.append_rows(rows, target, partition_by=["batch_id"])
+    sinks.append_rows(rows, target, partition_by=["batch_id"], spread_by=("review_id",))
     return sinks.read_rows(spark, target, rows.schema).select(*history.REALTIME_COLUMNS)
 
 

@@ -21,7 +21,8 @@ from revsight.sources import sinks, tables
 MODEL_COLUMNS = ["model_neg", "model_neu", "model_pos", "model_prediction", "model_confidence"]
 
 
-def _loader(spark, folder, load_model: ModelLoader | None, max_len: int = 512) -> ModelLoader:
+def _loader(spark, folder, load_model: ModelLoader | None,
+            max_len: int | None = None) -> ModelLoader:
     return load_model or lexicon_model_loader(tables.lexicon(spark, folder), max_len)
 
 
@@ -34,8 +35,8 @@ def model_sentiment_scores(spark: SparkSession, folder: str,
                            load_model: ModelLoader | None = None) -> DataFrame:
     """Raw review text through the model (input cut to 512 tokens by the
     model); rows the model fails on are kept with null scores."""
-    reviews = tables.review_export(spark, folder).select("row_no", "text")
-    scored = _with_model(reviews, _loader(spark, folder, load_model))
+    reviews = tables.review_texts(spark, folder).select("row_no", "text")
+    scored = _with_model(reviews, _loader(spark, folder, load_model, max_len=512))
     return scored.select("row_no", *MODEL_COLUMNS, F.col("model_error").alias("error"))
 
 
@@ -44,7 +45,7 @@ def predict_sentiment_service(spark: SparkSession, folder: str,
     """Serving contract: clean the text, score the cleaned text, take the top
     class, and add the lexicon compound of the raw text. Blank texts are
     rejected row by row."""
-    reviews = tables.review_export(spark, folder).where(F.col("text").isNotNull()) \
+    reviews = tables.review_texts(spark, folder).where(F.col("text").isNotNull()) \
                     .select("row_no", "text")
     checked = prepare.reject_blank_text(reviews)
     ok = checked.where("valid").withColumn("cleaned_text", clean_for_model("text"))
@@ -73,7 +74,7 @@ def both_scorers(df: DataFrame, lexicon_table: DataFrame, loader: ModelLoader,
 def score_with_both_scorers(spark: SparkSession, folder: str, keep_failed: bool = True,
                             load_model: ModelLoader | None = None) -> DataFrame:
     """Lexicon scores and model scores side by side per review."""
-    reviews = tables.review_export(spark, folder).select("row_no", "score", "text")
+    reviews = tables.review_texts(spark, folder).select("row_no", "score", "text")
     scored = both_scorers(reviews, tables.lexicon(spark, folder),
                           _loader(spark, folder, load_model), keep_failed)
     return scored.select("row_no", "score", *lexicon.SCORE_COLUMNS, *MODEL_COLUMNS,
@@ -87,7 +88,7 @@ def batch_evaluation_run(spark: SparkSession, folder: str, sample: int | None =
     and apply the accuracy gate to the model. Stages, the report, the
     parameters and the gate decision are written under one run folder."""
     target = run_folder(spark, "evaluation_run")
-    reviews = tables.review_export(spark, folder)
+    reviews = tables.review_texts(spark, folder)
     valid = prepare.validate_reviews(reviews)
     checked = prepare.validation_counts(reviews).first()
     raw = sinks.stage_parquet(prepare.first_n(valid, sample), f"{target}/raw")
@@ -107,7 +108,7 @@ def batch_evaluation_run(spark: SparkSession, folder: str, sample: int | None =
               "label_rule": "score <3 Negative, 3 Neutral, >3 Positive",
               "lexicon_thresholds": [lexicon.DEFAULT_RULES.neg_threshold,
                                      lexicon.DEFAULT_RULES.pos_threshold],
-              "max_len": 512, "rows_in": checked["rows_in"], "rows_dropped": checked["dropped"]}
+              "rows_in": checked["rows_in"], "rows_dropped": checked["dropped"]}
     sinks.write_run_json(report, params, f"{target}/report")
     sinks.write_json(gate, f"{target}/gate")
     gate_row = sinks.read_json(spark, f"{target}/gate", gate.schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Largest lookup table inlined into expressions. Above it, callers join.
-MAX_INLINE_ROWS = 20_000
+MAX_INLINE_ROWS = 200_000
 
 
 class LookupTooLarge(ValueError):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revsight.operators.history import HISTORY_KEY, latest_per_key
+from revsight.session import run_folder
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,6 +51,8 @@ def upsert_history(updates: DataFrame, target: str, key=HISTORY_KEY,
         latest = updates.dropDuplicates(key)
     merged = latest
     if path_exists(spark, target):
+        # read three times below: write it once
+        latest = stage_parquet(latest, run_folder(spark, "history_updates"))
         existing = spark.read.schema(updates.schema).parquet(target).select(*updates.columns)
         touched = latest.select(partition_col).distinct()
         kept = (existing.join(touched, partition_col, "left_semi")
@@ -59,7 +62,7 @@ def upsert_history(updates: DataFrame, target: str, key=HISTORY_KEY,
     overwrite_partitions(merged, target, partition_col, key, layout)
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "batch_id",
+def overwrite_partitions(df: DataFrame, target: str, partition_col: str | list[str] = "batch_id",
                          key=None, layout: str = "range") -> None:
     """Replace the partitions present in ``df``; others are left alone.
 
@@ -69,11 +72,12 @@ def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "batch
     writes the rows as they are partitioned, which suits a micro-batch that
     holds a single batch.
     """
+    columns = [partition_col] if isinstance(partition_col, str) else partition_col
     if layout == "range":
-        order = [partition_col] + [k for k in (key or []) if k != partition_col]
+        order = columns + [k for k in (key or []) if k not in columns]
         df = df.repartitionByRange(*order)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(target))
+       .partitionBy(*columns).parquet(target))
 
 
 def read_history(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
@@ -83,10 +87,12 @@ def read_history(spark: SparkSession, target: str, schema: T.StructType | None =
     return reader.parquet(target)
 
 
-def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a store; an empty input writes nothing."""
+def append_rows(df: DataFrame, target: str, partition_by: list[str] | None = None,
+                spread_by: tuple[str, ...] = ()) -> None:
+    """Append rows to a store; an empty input writes nothing. ``spread_by`` names
+    columns that split a partition with very many rows over several files."""
     if partition_by:
-        df.repartitionByRange(*partition_by).write.mode("append") \
+        df.repartitionByRange(*partition_by, *spread_by).write.mode("append") \
           .partitionBy(*partition_by).parquet(target)
     else:
         df.write.mode("append").parquet(target)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revsight.operators.parallel import spread
 from revsight.session import use_utc
 
 REVIEW_EXPORT = "review_export"
@@ -40,6 +41,12 @@ def review_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REVIEW_EXPORT)
 
 
+def review_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The review export for jobs that work on the texts: a small file is dealt
+    over all cores."""
+    return spread(review_export(spark, folder))
+
+
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TOPIC_MESSAGES)
 
