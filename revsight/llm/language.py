@@ -83,6 +83,8 @@ class LanguageModels:
         """From the columns ``lang, gram, n``."""
         languages = sorted(counts["lang"].unique())
         model = cls(languages)
+        if not languages:
+            return model
         top = [counts[counts["lang"] == lang] for lang in languages]
         level = [(g["gram"].to_numpy().view(np.uint64), g["n"].to_numpy(dtype=float)) for g in top]
         levels = {ORDER: level}
@@ -90,7 +92,7 @@ class LanguageModels:
             mask = np.uint64((1 << (CHAR_BITS * order)) - 1)
             level = [np.unique(keys & mask, return_counts=True) for keys, _ in level]
             levels[order] = level
-        letters = len(np.unique(np.concatenate([keys for keys, _ in levels[1]]))) if languages else 0
+        letters = len(np.unique(np.concatenate([keys for keys, _ in levels[1]])))
         model.floor = -float(np.log(letters + 1))
         lower_keys, lower = None, np.full((1, len(languages)), np.exp(model.floor))
         for order in range(1, ORDER + 1):
