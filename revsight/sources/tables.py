@@ -92,7 +92,7 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     All fields are read as text and cast afterwards, so a bad number becomes
     null instead of failing the file; ``NA`` stays text; an unquoted empty
     field is null and a quoted empty field is the empty string. ``row_no`` is the
-    position of the line in the file. A multi-line CSV cannot be split, so
+    file's column of that name or else the position of the line in the file. A multi-line CSV cannot be split, so
     convert it to Parquet once and read that afterwards.
     """
     from pyspark.sql import functions as F
@@ -108,6 +108,8 @@ def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     for src, dst in CSV_COLUMNS.items():
         c = F.col(f"`{src}`") if src in raw.columns else F.lit(None).cast("string")
         cols.append(c.try_cast("bigint").alias(dst) if dst in _CSV_LONGS else c.alias(dst))
+    if "row_no" in raw.columns:
+        return raw.select(F.col("row_no").try_cast("bigint").alias("row_no"), *cols)
     typed = raw.select("_line", *cols)
     return with_positions(typed, "_line", "row_no").select(
         (F.col("row_no") - 1).alias("row_no"), *CSV_COLUMNS.values())
