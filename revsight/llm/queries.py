@@ -69,9 +69,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = pii.personal_spans(docs, pii.fit_span_model(docs)).select("doc_id", "rules", "added")
     place = F.create_map(*(x for i, k in enumerate(pii.KINDS) for x in (F.lit(k), F.lit(i))))
-    every = F.transform(F.array_sort(F.transform(F.concat("rules", "added"), lambda s: F.struct(
-        place[s["kind"]].alias("place"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
-        lambda s: s)
+    every = F.array_sort(F.transform(F.concat("rules", "added"), lambda s: F.struct(
+        place[s["kind"]].alias("place"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return found.select("doc_id", *(_number_of("rules", kind) for kind in pii.KINDS),
                         F.sha2(span_list(F.col("rules")), 256).alias("base_sha256"), span_list(every).alias("spans"))
 
