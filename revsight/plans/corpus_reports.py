@@ -132,7 +132,7 @@ GROUP BY ALL ORDER BY 1
 
 def word_count_box(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles, whiskers and outliers of word count per rating label."""
-    return explore.word_count_box(_reviews(spark, folder))
+    return explore.word_count_box(tables.review_texts(spark, folder))
 
 
 SUMMARY_TERMS_SQL = """
