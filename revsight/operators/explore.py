@@ -10,6 +10,8 @@ from revsight.functions.labels import helpfulness_ratio, label_from_score, revie
 from revsight.functions.text import n_chars, n_words, summary_terms
 from revsight.operators.histogram import equal_width_histogram
 from revsight.operators.quantiles import exact_quantiles
+from revsight.session import run_folder
+from revsight.sources.sinks import stage_parquet
 
 PROFILE_COLUMNS = ["id", "helpfulness_numerator", "helpfulness_denominator", "score",
                    "review_time"]
@@ -89,22 +91,25 @@ def word_count_box(df: DataFrame) -> DataFrame:
     rows = (df.where(F.col("score").isNotNull() & F.col("text").isNotNull())
               .select(label_from_score("score").alias("true_label"),
                       n_words("text").cast("double").alias("w")))
-    q = exact_quantiles(rows, "true_label", "w", QUARTILES)
+    # the texts are read once: everything follows from how often each count occurs
+    counts = stage_parquet(rows.groupBy("true_label", "w").agg(F.count(F.lit(1)).alias("times")),
+                           run_folder(df.sparkSession, "word_counts"))
+    q = exact_quantiles(counts, "true_label", "w", QUARTILES, count="times")
     box = q.groupBy("true_label").agg(
         *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n)
           for v, n in zip(QUARTILES, ["q1", "median", "q3"])])
     box = box.withColumns({"lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                            "hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    # One pass over the rows (the broadcast side has one row per label).
-    # Whiskers are the extreme counts inside the fences; since no count lies
-    # between a fence and its whisker, outliers are the counts outside the
-    # fences.
-    joined = rows.join(F.broadcast(box), "true_label")
+    # The broadcast side has one row per label. Whiskers are the extreme counts
+    # inside the fences; since no count lies between a fence and its whisker,
+    # outliers are the counts outside the fences.
+    joined = counts.join(F.broadcast(box), "true_label")
+    outside = (F.col("w") < F.col("lo")) | (F.col("w") > F.col("hi"))
     agg = joined.groupBy("true_label").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("times").alias("n"),
         F.min(F.when(F.col("w") >= F.col("lo"), F.col("w"))).alias("lower_whisker"),
         F.max(F.when(F.col("w") <= F.col("hi"), F.col("w"))).alias("upper_whisker"),
-        F.count_if((F.col("w") < F.col("lo")) | (F.col("w") > F.col("hi"))).alias("n_outliers"))
+        F.sum(F.when(outside, F.col("times")).otherwise(0)).alias("n_outliers"))
     return (box.join(agg, "true_label")
                .select("true_label", "n", "q1", "median", "q3", "lower_whisker",
                        "upper_whisker", "n_outliers")

@@ -17,15 +17,18 @@ from revsight.session import run_folder
 from revsight.sources.sinks import stage_parquet
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, qs: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, qs: list[float],
+                    count: str | None = None) -> DataFrame:
     """Quantiles per group with linear interpolation at position q*(n-1).
 
-    ``df`` holds (group, value); null values are ignored. Returns
-    (group, q, quantile) with one row per group and q.
+    ``df`` holds (group, value); null values are ignored. ``count`` names a
+    column that says how often a row counts. Returns (group, q, quantile) with
+    one row per group and q.
     """
-    counted = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
+    times = F.col(count) if count else F.lit(1)
+    counted = (df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x"), times.alias("times"))
                  .where(F.col("x").isNotNull())
-                 .groupBy("g", "x").agg(F.count(F.lit(1)).alias("c")))
+                 .groupBy("g", "x").agg(F.sum("times").alias("c")))
     # Partition ids must mean the same thing for the sizes and for the values,
     # so the sorted values are written once and both read that copy.
     values = stage_parquet(counted.repartitionByRange("g", "x").withColumn("pid", F.spark_partition_id()),
