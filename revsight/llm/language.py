@@ -22,6 +22,7 @@ UNKNOWN = "und"
 ORDER = 4
 CHAR_BITS = 16
 CHARS_AT_ONCE = 1 << 19
+USUAL = 0.95  # share of a language's calibration texts that surely carry the right label
 
 
 class Letters:
@@ -156,7 +157,9 @@ class LanguageModels:
 
     def calibrate(self, letters: np.ndarray, entropies: np.ndarray, truth: np.ndarray) -> None:
         """Fit the sharpness of the confidence, and for each language the limit
-        of nats per letter above which a text is none of it."""
+        of nats per letter above which a text is none of it: halfway between a
+        high quantile of its calibration texts and guessed letters. The texts
+        above the quantile, some of which may be mislabelled, don't move it."""
         rows = np.arange(len(truth))
         choices = 2.0 ** np.arange(-6, 7)
         losses = []
@@ -164,13 +167,17 @@ class LanguageModels:
             losses.append(-np.log(np.maximum(self.confidence(letters, entropies)[rows, truth], 1e-9)).sum())
         self.sharpness = float(choices[int(np.argmin(losses))]) if len(truth) else 1.0
         own = entropies[rows, truth]
-        overall = max(own, default=-self.floor)  # for languages without calibration texts
-        worst = np.array([max(own[truth == lang], default=overall) for lang in range(len(self.languages))])
-        self.limits = (worst + np.maximum(worst, -self.floor)) / 2
+
+        def usual(nats: np.ndarray, default: float) -> float:
+            return float(np.quantile(nats, USUAL, method="lower")) if len(nats) else default
+
+        overall = usual(own, -self.floor)  # for languages without calibration texts
+        high = np.array([usual(own[truth == lang], overall) for lang in range(len(self.languages))])
+        self.limits = (high + np.maximum(high, -self.floor)) / 2
 
     def rejects(self, letters: int, best: int, entropy: float) -> bool:
-        """Whether a text fits its best language worse than halfway between the
-        worst calibration text and guessed letters; short texts have more room."""
+        """Whether a text fits its best language worse than the language's limit
+        allows; short texts have more room."""
         return not letters or entropy > self.limits[best] + 3 / np.sqrt(letters)
 
 
