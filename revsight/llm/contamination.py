@@ -88,7 +88,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     row = suspects.select("row", F.size("words").alias("length"), F.posexplode(shingles("words")).alias("at", "hash"))
     known = (items.select(F.size("words").alias("n_words"), F.posexplode("shingles").alias("offset", "hash"))
              .distinct())
-    starts = (row.join(known, "hash").where("n_words <= length + 2")
+    starts = (row.join(known, "hash").where(
+        f"length - {SHINGLE - 1} >= {similarity} * (n_words - {SHINGLE - 1})")
               .select("row", "n_words", F.expr("greatest(0, least(at - offset, length - n_words))").alias("start"))
               .distinct().groupBy("row").agg(F.collect_list(F.struct("start", "n_words")).alias("windows")))
     windows = (suspects.join(starts, "row")
@@ -110,7 +111,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     close = left.join(right, F.expr(
         "w.n_words = i.n_words AND w.block = i.block AND w.bits = i.bits "
         f"AND bit_count(w.print ^ i.print) <= {radius} AND w.block = {first}"))
-    return (close.select("doc_id", "item_id", "w.start", "w.n_words",
+    return (close.select("doc_id", "item_id", "w.start", (F.size("w.shingles") + SHINGLE - 1).alias("n_words"),
                          _shared("w.shingles", "i.shingles").alias("similarity"))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "item_id")
