@@ -65,13 +65,14 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     secret near an identifier, an identifier near a secret, an endpoint near
     both.
 
-    Positions fall into bins as wide as the scope, and each part meets the bins
-    that its scope touches, so the join is one of equal keys.
+    Positions fall into bins as wide as the scope. Each part stands in all bins
+    from its start to its end and meets those that its scope touches, so the
+    join is one of equal keys.
     """
     placed = parts.withColumn("bin", F.explode(F.sequence(
         F.expr(f"(start - {scope}) div {scope} - 1"), F.expr(f"(end + {scope}) div {scope}"))))
     spots = (parts.select("row", "role", F.col("start").alias("from"), F.col("end").alias("to"))
-             .withColumn("bin", F.expr(f"from div {scope}")))
+             .withColumn("bin", F.explode(F.sequence(F.expr(f"from div {scope}"), F.expr(f"to div {scope}")))))
 
     def near(rows: DataFrame, role: str) -> DataFrame:
         other = spots.where(F.col("role") == role).drop("role")
