@@ -53,7 +53,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     kinds = (whole.groupBy("pos", "hash_a", "hash_b")
              .agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_equal")))
     # one row per distinct proper prefix, however many conversations open with it
-    shorter = (prefixes.join(whole.select("conv_id", F.col("pos").alias("last")), "conv_id")
+    ends = whole.select(F.col("conv_id").alias("ended"), F.col("pos").alias("last"))
+    shorter = (prefixes.join(ends, F.col("conv_id").eqNullSafe(F.col("ended")))
                .where(F.col("pos") < F.col("last")).select("pos", "hash_a", "hash_b").distinct())
     return (kinds.join(shorter, ["pos", "hash_a", "hash_b"], "left_anti")
             .select("conv_id", F.col("pos").alias("n_turns"), "n_equal"))
@@ -66,14 +67,15 @@ def chat_texts(turns: DataFrame) -> DataFrame:
     Returns ``conv_id, n_turns, n_equal, text``; each turn reads
     ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line
     break. A null role is written as ``unknown``, a null text as an empty one;
-    the marks are broken up where a logged role or text holds them. An empty
-    table gives an empty result.
+    the marks are broken up where a logged role or text holds them. Turns without
+    a ``conv_id`` form one conversation. An empty table gives an empty result.
     """
     kept = maximal_conversations(turns)
     turn = F.concat(F.lit(TURN_START), _plain(F.coalesce("role", F.lit("unknown"))), F.lit("\n"),
                     _plain(F.coalesce("text", F.lit(""))), F.lit(TURN_END), F.lit("\n"))
-    texts = (prefix_hashes(turns).join(kept.select("conv_id"), "conv_id", "left_semi")
+    ids = kept.select(F.col("conv_id").alias("kept_id"))
+    texts = (prefix_hashes(turns).join(ids, F.col("conv_id").eqNullSafe(F.col("kept_id")), "left_semi")
              .groupBy("conv_id")
              .agg(F.array_sort(F.collect_list(F.struct("pos", turn.alias("said")))).alias("turns"))
-             .select("conv_id", F.array_join("turns.said", "").alias("text")))
-    return kept.join(texts, "conv_id").select("conv_id", "n_turns", "n_equal", "text")
+             .select(F.col("conv_id").alias("text_id"), F.array_join("turns.said", "").alias("text")))
+    return kept.join(texts, F.col("conv_id").eqNullSafe(F.col("text_id"))).select("conv_id", "n_turns", "n_equal", "text")
