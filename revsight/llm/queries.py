@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revsight.llm import personal_data as pii
 from revsight.llm.chat import chat_texts
+from revsight.llm.collocations import collocations
 from revsight.llm.contamination import benchmark_passages
 from revsight.llm.credentials import ACCESS, ASSIGN, HEX, find_secrets
 from revsight.llm.fingerprints import near_duplicate_groups
@@ -16,9 +17,14 @@ from revsight.llm.interleave import interleaved_shards
 from revsight.llm.language import fit_language_models, held_out, predicted_language
 from revsight.llm.neighbours import nearest_vectors
 from revsight.llm.packing import packed_pieces
+from revsight.llm.periodic import periodic_runs
 from revsight.llm.repeats import without_repeats
+from revsight.llm.tokenfiles import read_token_files, train_dictionary, write_token_files
+from revsight.session import run_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORDS_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,3 +124,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeats(table(spark, folder, "documents"), length=400).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("runs").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Find what repeats itself in each text: the number of runs, the longest one,
+    and digests of all runs and of the text without the repeats."""
+    found = periodic_runs(docs).select("*", F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))).alias("best"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of two and three words in each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and read them back:
+    where each document starts, its length and a checksum of its ids."""
+    docs, target = table(spark, folder, "documents"), run_folder(spark, "token-files")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORDS_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    dictionary = train_dictionary(docs, definition, END_OF_DOCUMENT)
+    write_token_files(docs, target, definition, END_OF_DOCUMENT, dictionary)
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
