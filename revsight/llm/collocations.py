@@ -2,61 +2,152 @@
 
 Only the longest windows of words are counted: one for every word, padded where
 its piece of text ends. Each shorter phrase begins some of them, so that a ROLLUP
-over their words sums its occurrences, and the texts are taken apart once for all
-lengths.
+over their words sums its occurrences.
+
+Most windows hold a pair of neighbours that is too rare for any phrase to report.
+They are padded from there on, which leaves few different ones to exchange. Rare
+pairs are told by a bitmap of fixed size: pairs that share a bit may pass for
+frequent, which costs time but changes no count.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsight.llm.staging import staged
 
 # what ends a piece of text; phrases don't reach across
-BREAKS = r"[.,;:!?\x0A-\x0D]"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+BREAKS = b".,;:!?\n\x0b\x0c\r"
+END = b"\xff"  # no byte of UTF-8 text
+TO_PIECES = bytes.maketrans(BREAKS + b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(BREAKS) + b"abcdefghijklmnopqrstuvwxyz")
+WORDS_AT_ONCE = 2_000_000
+ROWS_AT_ONCE = 50_000
+PAIR_BITS = 27
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 SCALE = 1_000_000
 PARTS = 256
 
 
-def _windows(texts: DataFrame, longest: int) -> DataFrame:
-    """``lang, phrase`` for every word: it and the words that follow in its
-    piece, ``longest`` at most."""
-    spaced = F.regexp_replace(F.translate("text", UPPER, LOWER), BREAKS, " \n ")
-    words = texts.select("lang", F.split(spaced, r"[\x20\x09]+").alias("words"))
-    leads = F.arrays_zip(*(F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))).alias(f"lead{i}")
-                           for i in range(longest)))
-    rows = words.select("lang", F.inline(leads)).where("lead0 <> '\n' AND lead0 <> ''")
-
-    def until_break(i: int) -> Column:
-        word = F.col(f"lead{i}")
-        ended = (word == "\n") | (word == "") | word.isNull()
-        rest = until_break(i + 1) if i + 1 < longest else F.lit("")
-        return F.when(ended, F.lit("")).otherwise(F.concat(F.lit(" "), word, rest))
-
-    return rows.select("lang", F.concat("lead0", until_break(1)).alias("phrase"))
+def _numbers() -> dict:
+    """A number for each key, in the order in which they are first asked for."""
+    known = defaultdict()
+    known.default_factory = known.__len__
+    return known
+
+
+class Windows:
+    """The words of some texts beside those that they lead. ``leads`` holds a
+    number for each word: 0 where a piece of text has ended."""
+
+    def __init__(self, langs: dict, words: dict, texts: list[tuple[int, np.ndarray]], longest: int):
+        self.langs, self.words = list(langs), [b"", *list(words)[1:]]
+        self.lang = np.concatenate([np.full(len(numbers), code) for code, numbers in texts])
+        self.leads = [np.concatenate([numbers for _, numbers in texts])]
+        for i in range(1, longest):
+            self.leads.append(np.where(self.leads[-1] > 0, np.append(self.leads[0][i:], [0] * i), 0))
+        self.hashes = [np.array([zlib.crc32(key) for key in keys], dtype=np.uint64)
+                       for keys in ([lang.encode() for lang in self.langs], self.words)]
+
+    def pairs(self, i: int) -> np.ndarray:
+        """The bit for each pair of neighbours that starts at word ``i`` of a window."""
+        langs, words = self.hashes
+        mixed = langs[self.lang] * MIX[0] + words[self.leads[i]] * MIX[1] + words[self.leads[i + 1]] * MIX[2]
+        return ((mixed ^ mixed >> np.uint64(29)) * MIX[3] >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+    def counts(self) -> Iterator[pa.RecordBatch]:
+        """How often each window occurs."""
+        key, size = self.lang, len(self.langs)
+        for lead in self.leads:
+            if size * len(self.words) >= 1 << 62:
+                size, key = len(key), np.unique(key, return_inverse=True)[1]
+            key, size = key * len(self.words) + lead, size * len(self.words)
+        _, first, times = np.unique(key, return_index=True, return_counts=True)
+        real = self.leads[0][first] > 0
+        first, times = first[real], times[real]
+        langs, words = pa.array(self.langs, pa.string()), pa.array(self.words, pa.binary())
+        for at in range(0, len(first), ROWS_AT_ONCE):
+            some = first[at:at + ROWS_AT_ONCE]
+            yield pa.record_batch([langs.take(pa.array(self.lang[some])),
+                                   *(words.take(pa.array(lead[some])) for lead in self.leads),
+                                   pa.array(times[at:at + ROWS_AT_ONCE])],
+                                  names=["lang", *(f"word{i}" for i in range(len(self.leads))), "n"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Windows]:
+    def fresh() -> tuple:
+        words = _numbers()
+        words[END]  # is number 0
+        return _numbers(), words, []
+
+    (langs, words, texts), held = fresh(), 0
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            found = [END, *(text.as_py() or b"").translate(TO_PIECES).replace(END, b" " + END + b" ").split()]
+            texts.append((langs[lang], np.fromiter(map(words.__getitem__, found), np.int64, len(found))))
+            held += len(found)
+            if held >= WORDS_AT_ONCE:
+                yield Windows(langs, words, texts, longest)
+                (langs, words, texts), held = fresh(), 0
+    if texts:
+        yield Windows(langs, words, texts, longest)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for windows in _windows(batches, 2):
+        bits, times = np.unique(windows.pairs(0)[windows.leads[1] > 0], return_counts=True)
+        yield pa.record_batch([pa.array(bits), pa.array(times)], names=["bit", "n"])
+
+
+def frequent_pairs(texts: DataFrame, min_count: int) -> bytes:
+    """A bitmap with the bits whose pairs of neighbouring words occur at least
+    ``min_count`` times together."""
+    often = (texts.mapInArrow(_count_pairs, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= min_count).withColumn("bit", F.col("bit") + 1))  # Spark numbers bits from 1
+    found = often.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    bitmap = bytearray(1 << PAIR_BITS - 3)
+    for part, bits in found:
+        bitmap[(part - 1) * len(bits):part * len(bits)] = bits
+    return bytes(bitmap)
+
+
+def _window_counter(longest: int, frequent: bytes):
+    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(frequent, np.uint8)
+        for windows in _windows(batches, longest):
+            rare = np.zeros(len(windows.lang), dtype=bool)
+            for i in range(longest - 1):
+                bit = windows.pairs(i)
+                rare |= bitmap[bit >> 3] >> (bit & 7) & 1 == 0
+                windows.leads[i + 1] = np.where(rare, 0, windows.leads[i + 1])
+            yield from windows.counts()
+
+    return count_windows
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> DataFrame:
     """``lang, words, count``: how often each phrase of up to ``longest`` words
     occurs, where that is ``min_count`` times or more. The row without words
     counts all words of the language."""
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    windows = _windows(texts, longest).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n"))
-    # a rare window is no phrase to report: it goes on as one that ends before its last word
-    used = F.when(F.col("n") >= min_count, longest).otherwise(longest - 1)
     names = [f"word{i}" for i in range(longest)]
-    padded = (windows.select("lang", "n", F.slice(F.split("phrase", " "), F.lit(1), used).alias("words"))
-              .select("lang", "n", *(F.coalesce(F.get("words", F.lit(i)), F.lit("")).alias(name)
-                                     for i, name in enumerate(names))))
     every = ", ".join(names)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
+    windows = texts.mapInArrow(_window_counter(longest, frequent_pairs(texts, min_count)),
+                               f"lang string, {every.replace(',', ' binary,')} binary, n long")
     sums = docs.sparkSession.sql(f"""
         SELECT lang, {every}, {longest} - bit_count(grouping_id()) AS level, sum(n) AS count
-        FROM {{padded}} GROUP BY lang, ROLLUP ({every})""", padded=padded)
-    whole = F.element_at(F.array(F.lit("-"), *names), F.col("level") + 1) != ""  # not the sum of padded windows
+        FROM {{windows}} GROUP BY lang, ROLLUP ({every})""", windows=windows)
+    whole = F.element_at(F.array(F.lit(b"-"), *names), F.col("level") + 1) != b""  # not the sum of padded windows
+    words = F.slice(F.array(*(F.col(name).cast("string") for name in names)), F.lit(1), F.col("level"))
     return (sums.where(whole & ((F.col("level") == 0) | (F.col("count") >= min_count)))
-            .select("lang", F.slice(F.array(*names), F.lit(1), F.col("level")).alias("words"), "count"))
+            .select("lang", words.alias("words"), "count"))
 
 
 def _parts(words: Column, shortest: int, longest: int) -> Column:

@@ -20,16 +20,21 @@ from __future__ import annotations
 
 import hashlib
 import io
+import json
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from revsight.llm.staging import staged
 
@@ -37,32 +42,59 @@ FORMAT = b"TOKENS01"
 HEAD, FOOT = "8s32s", ">QQQQ8s"
 HEAD_SIZE, FOOT_SIZE = struct.calcsize(HEAD), struct.calcsize(FOOT)
 TEXTS_AT_ONCE = 256
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 200_000
+PLAIN = re.compile("[!-\u007e\u00a1-\u052f]+")
 DICTIONARY_BYTES = 112_640
 
 
+def _token_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for:
+    printable ones for themselves, the others follow from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [byte for byte in range(256) if byte not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 class WordIds:
-    """Ids of whole texts, by a tokenizer file that drops white space.
+    """Ids of whole texts, by a byte-level tokenizer file whose tokens mark word
+    ends and that drops white space; ``end`` closes every text.
 
-    No token reaches over ASCII white space then, so each different word goes
-    through the tokenizer once and its ids are kept; ``end`` closes every text.
+    No token reaches over ASCII white space then, so that each word's ids can be
+    kept. New words in European scripts are merged by rank, all at once; words in
+    which the rules of the file's library could differ go through the library.
     """
 
     def __init__(self, definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        parts, known = json.loads(definition), _token_bytes()
+        vocabulary = parts["model"]["vocab"]
+        ranks = {bytes(known[c] for c in token.removesuffix("</w>")) + b"\0" * token.endswith("</w>"): rank
+                 for token, rank in vocabulary.items()}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00 ]*\x00| ", mergeable_ranks=ranks, special_tokens={})
+        self.pieces = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.blank = ranks[b" "]
         self.end = np.array([end], "<u4").tobytes()
         self.known: dict[bytes, bytes] = {}
 
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """The ids of words without white space, zero characters and special tokens."""
+        text = self.tokenizer.normalizer.normalize_str(" ".join([*words, ""]))
+        ids = self.merges.encode_to_numpy(self.pieces.sub("\\g<0>\0", text)).astype("<u4")
+        ends = np.flatnonzero(ids == self.blank).tolist()
+        return [ids[start:stop].tobytes() for start, stop in zip([0, *(e + 1 for e in ends)], ends)]
+
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         texts = [(text or b"").split() for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list({word for words in texts for word in words if word not in self.known})
-        found = self.tokenizer.encode_batch([w.decode(errors="replace") for w in new], add_special_tokens=False)
-        self.known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(new, found))
+        new = {word: word.decode(errors="replace") for words in texts for word in words if word not in self.known}
+        plain = {word: text for word, text in new.items() if PLAIN.fullmatch(text) and "<|" not in text}
+        self.known.update(zip(plain, self._merged(list(plain.values()))))
+        others = [word for word in new if word not in plain]
+        found = self.tokenizer.encode_batch([new[word] for word in others], add_special_tokens=False)
+        self.known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(others, found))
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in texts]
 
 

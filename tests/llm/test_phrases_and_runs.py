@@ -151,3 +151,12 @@ def test_an_empty_table_gives_no_tokens(spark, tmp_path, definition):
     dictionary = train_dictionary(docs, definition, 2)
     write_token_files(docs, str(tmp_path / "none"), definition, 2, dictionary)
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_characters_give_the_ids_of_the_library(definition):
+    from tokenizers import Tokenizer
+    words = [before + chr(i) + after for i in range(0x21, 0x600) for before, after in (("a", "B"), ("1", ""), ("'", "s"))
+             if not chr(i).isspace()]
+    expected = Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)
+    found = WordIds(definition, 2).encode(word.encode() for word in words)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids + [2] for e in expected]
