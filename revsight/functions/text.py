@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,13 +99,24 @@ def word_tokens(c) -> Column:
     return F.filter(split_ws(t), lambda x: x.rlike(r"^\p{L}+$"))
 
 
-def drop_words(df, column: str, words: list[str], out: str | None = None):
+def drop_words(df: DataFrame, column: str, words: list[str] | DataFrame, out: str | None = None,
+               key: str = "row_no") -> DataFrame:
     """Remove from the array column ``column`` the tokens found in ``words``
-    (order and repeats of the rest kept). ``IN`` over a literal list is
-    planned as a hash-set lookup, so the cost per token does not grow with
-    the list; the list is passed as SQL text, which is cheap to build."""
+    (order and repeats of the rest kept).
+
+    ``IN`` over a literal list is planned as a hash-set lookup, so the cost per
+    token does not grow with the list; the list is passed as SQL text, which is
+    cheap to build. A table of words (column ``word``) is joined to the tokens, which
+    then find back together by ``key``, unique in ``df``.
+    """
     from revsight.functions.sql import sql_in
     out = out or column
+    if isinstance(words, DataFrame):
+        tokens = df.select(key, F.posexplode(column).alias("_place", "word"))
+        kept = (tokens.join(words, "word", "left_anti").groupBy(key)
+                .agg(F.array_sort(F.collect_list(F.struct("_place", "word"))).alias("_kept")))
+        left = F.coalesce(F.col("_kept.word"), F.array().cast("array<string>"))
+        return df.join(kept, key, "left").withColumn(out, F.when(F.col(column).isNotNull(), left)).drop("_kept")
     if not words:
         return df.withColumn(out, F.col(column))
     return df.withColumn(out, F.expr(f"filter({column}, x -> NOT {sql_in('x', words)})"))

@@ -116,12 +116,14 @@ def word_count_box(df: DataFrame) -> DataFrame:
                .orderBy("true_label"))
 
 
-def summary_terms_top(df: DataFrame, stop_words: list[str], k: int = 200) -> DataFrame:
+def summary_terms_top(df: DataFrame, stop_words: list[str] | DataFrame, k: int = 200) -> DataFrame:
     """Top ``k`` terms of non-null summaries, stop words and 1-letter terms out."""
     terms = (df.where(F.col("summary").isNotNull())
                .select(F.explode(summary_terms("summary")).alias("term"))
                .where(F.char_length("term") >= 2))
-    if stop_words:
+    if isinstance(stop_words, DataFrame):
+        terms = terms.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+    elif stop_words:
         terms = terms.where(F.expr(f"NOT {sql_in('term', stop_words)}"))
     top = (terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
                 .orderBy(F.col("n").desc(), F.col("term").asc()).limit(k))

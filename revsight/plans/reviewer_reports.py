@@ -65,7 +65,7 @@ def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
     that hold them against the share over all products."""
     reviews = (tables.review_texts(spark, folder)
                .where("product_id IS NOT NULL AND text IS NOT NULL AND score < 3")
-               .select("product_id", word_tokens("text").alias("words")))
+               .select("row_no", "product_id", word_tokens("text").alias("words")))
     terms = (drop_words(reviews, "words", word_list(tables.stop_words(spark, folder)), "terms")
              .select("product_id", F.explode(F.array_distinct("terms")).alias("term"))
              .groupBy("product_id", "term").agg(F.count(F.lit(1)).alias("n_reviews")))

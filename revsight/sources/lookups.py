@@ -26,7 +26,11 @@ def collect_bounded(df: DataFrame, limit: int = MAX_INLINE_ROWS) -> list:
     return rows
 
 
-def word_list(df: DataFrame, column: str = "word", limit: int = MAX_INLINE_ROWS) -> list[str]:
-    """Distinct non-null values of one column, size-checked."""
-    rows = collect_bounded(df.select(column).where(df[column].isNotNull()).distinct(), limit)
-    return sorted(r[0] for r in rows)
+def word_list(df: DataFrame, column: str = "word", limit: int = MAX_INLINE_ROWS) -> list[str] | DataFrame:
+    """Distinct non-null values of one column: a list to write into expressions, or,
+    where they are more than ``limit``, a table with the column ``word`` to join."""
+    words = df.select(df[column].alias("word")).where("word IS NOT NULL").distinct()
+    try:
+        return sorted(r[0] for r in collect_bounded(words, limit))
+    except LookupTooLarge:
+        return words

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -166,3 +167,18 @@ def test_panel_variants(spark):
     assert [r.row_id for r in api] == list(range(10)) and len(api[0].text) == 150
     ranged = reports.latest_predictions(df, minutes=30).collect()
     assert len(ranged) == 31 and len(ranged[0].text) == 100 and ranged[0].confidence == 0.123
+
+
+def test_exact_quantiles_of_extreme_values(spark):
+    import numpy as np
+    from revsight.operators.quantiles import exact_quantiles
+    values = {"spread": [10.0 ** i for i in range(-300, 300, 7)], "one": [3.0], None: [-0.5] * 40 + [1e9 + i / 7 for i in range(90)],
+              "ends": [-np.inf, -1.0, 0.0, 2.0, np.inf]}
+    df = spark.createDataFrame([(g, x) for g, xs in values.items() for x in [*xs, None]], "g string, x double")
+    qs = [0.0, 0.25, 0.5, 0.99]
+    found = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "x", qs).collect()}
+    assert len(found) == 4 * len(values)
+    for g, xs in values.items():
+        for q in qs[:3]:
+            assert found[g, q] == pytest.approx(np.quantile(xs, q), rel=1e-12)
+    assert exact_quantiles(df.limit(0), "g", "x", qs).count() == 0
