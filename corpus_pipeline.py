@@ -27,18 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-    Rows that share an id are one document, of which one row stays; rows
-    without an id stay."""
-    groups = staged(near_duplicate_groups(docs, words_per_shingle=4, max_bits=4), "near-duplicates")
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = staged(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-                      .select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    """Keep one document of each group of near duplicates. Every row counts as a
+    document of its own, whatever its id, so that each group keeps one row."""
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words_per_shingle=4, max_bits=4)
+    others = staged(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "near-duplicates")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
