@@ -205,7 +205,7 @@ def fit_language_models(labelled: DataFrame, texts_per_language: int = 4000, see
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = rows.groupBy("lang").count()
     share = F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
-    sample = (rows.join(F.broadcast(sizes.limit(10_000)), "lang")  # languages, not texts
+    sample = (rows.join(sizes, "lang")
               .where(share * F.col("count") < texts_per_language))
     held = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(5)) == 0
     counts = (sample.where(~held).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
