@@ -4,10 +4,10 @@ Only the longest windows of words are counted: one for every word, padded where
 its piece of text ends. Each shorter phrase begins some of them, so that a ROLLUP
 over their words sums its occurrences.
 
-Most windows hold a pair of neighbours that is too rare for any phrase to report.
-They are padded from there on, which leaves few different ones to exchange. Rare
-pairs are told by a bitmap of fixed size: pairs that share a bit may pass for
-frequent, which costs time but changes no count.
+Most windows hold a word or a pair of neighbours that is too rare for any phrase to
+report. They are padded from there on, which leaves few different ones to exchange.
+Rare words and pairs are told by a bitmap of fixed size: those that share a bit may
+pass for frequent, which costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ END = b"\xff"  # no byte of UTF-8 text
 TO_PIECES = bytes.maketrans(BREAKS + b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(BREAKS) + b"abcdefghijklmnopqrstuvwxyz")
 WORDS_AT_ONCE = 2_000_000
 ROWS_AT_ONCE = 50_000
-PAIR_BITS = 27
+BITMAP_BITS = 27
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 SCALE = 1_000_000
 PARTS = 256
@@ -50,27 +50,30 @@ class Windows:
         self.langs, self.words = list(langs), [b"", *list(words)[1:]]
         self.lang = np.concatenate([np.full(len(numbers), code) for code, numbers in texts])
         self.leads = [np.concatenate([numbers for _, numbers in texts])]
+        self.real = self.leads[0] > 0
         for i in range(1, longest):
             self.leads.append(np.where(self.leads[-1] > 0, np.append(self.leads[0][i:], [0] * i), 0))
         self.hashes = [np.array([zlib.crc32(key) for key in keys], dtype=np.uint64)
                        for keys in ([lang.encode() for lang in self.langs], self.words)]
 
-    def pairs(self, i: int) -> np.ndarray:
-        """The bit for each pair of neighbours that starts at word ``i`` of a window."""
+    def bits(self, i: int) -> np.ndarray:
+        """The bit for word ``i`` of each window together with the one before it, if any."""
         langs, words = self.hashes
-        mixed = langs[self.lang] * MIX[0] + words[self.leads[i]] * MIX[1] + words[self.leads[i + 1]] * MIX[2]
-        return ((mixed ^ mixed >> np.uint64(29)) * MIX[3] >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        mixed = langs[self.lang] * MIX[0] + words[self.leads[i]] * MIX[1]
+        if i:
+            mixed += words[self.leads[i - 1]] * MIX[2]
+        return ((mixed ^ mixed >> np.uint64(29)) * MIX[3] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
     def counts(self) -> Iterator[pa.RecordBatch]:
-        """How often each window occurs."""
+        """How often each window occurs; one without words stands for all that begin
+        with a rare one."""
         key, size = self.lang, len(self.langs)
         for lead in self.leads:
             if size * len(self.words) >= 1 << 62:
                 size, key = len(key), np.unique(key, return_inverse=True)[1]
             key, size = key * len(self.words) + lead, size * len(self.words)
-        _, first, times = np.unique(key, return_index=True, return_counts=True)
-        real = self.leads[0][first] > 0
-        first, times = first[real], times[real]
+        _, first, times = np.unique(key[self.real], return_index=True, return_counts=True)
+        first = np.flatnonzero(self.real)[first]
         langs, words = pa.array(self.langs, pa.string()), pa.array(self.words, pa.binary())
         for at in range(0, len(first), ROWS_AT_ONCE):
             some = first[at:at + ROWS_AT_ONCE]
@@ -99,20 +102,21 @@ def _windows(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Window
         yield Windows(langs, words, texts, longest)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for windows in _windows(batches, 2):
-        bits, times = np.unique(windows.pairs(0)[windows.leads[1] > 0], return_counts=True)
+        used = [windows.bits(i)[windows.leads[i] > 0] for i in range(2)]
+        bits, times = np.unique(np.concatenate(used), return_counts=True)
         yield pa.record_batch([pa.array(bits), pa.array(times)], names=["bit", "n"])
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> bytes:
-    """A bitmap with the bits whose pairs of neighbouring words occur at least
+def frequent_bits(texts: DataFrame, min_count: int) -> bytes:
+    """A bitmap with the bits whose words and pairs of neighbours occur at least
     ``min_count`` times together."""
-    often = (texts.mapInArrow(_count_pairs, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n"))
+    often = (texts.mapInArrow(_count_bits, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= min_count).withColumn("bit", F.col("bit") + 1))  # Spark numbers bits from 1
     found = often.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    bitmap = bytearray(1 << PAIR_BITS - 3)
+    bitmap = bytearray(1 << BITMAP_BITS - 3)
     for part, bits in found:
         bitmap[(part - 1) * len(bits):part * len(bits)] = bits
     return bytes(bitmap)
@@ -123,10 +127,12 @@ def _window_counter(longest: int, frequent: bytes):
         bitmap = np.frombuffer(frequent, np.uint8)
         for windows in _windows(batches, longest):
             rare = np.zeros(len(windows.lang), dtype=bool)
-            for i in range(longest - 1):
-                bit = windows.pairs(i)
+            padded = []
+            for i, lead in enumerate(windows.leads):
+                bit = windows.bits(i)
                 rare |= bitmap[bit >> 3] >> (bit & 7) & 1 == 0
-                windows.leads[i + 1] = np.where(rare, 0, windows.leads[i + 1])
+                padded.append(np.where(rare, 0, lead))
+            windows.leads = padded
             yield from windows.counts()
 
     return count_windows
@@ -139,7 +145,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Dat
     names = [f"word{i}" for i in range(longest)]
     every = ", ".join(names)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    windows = texts.mapInArrow(_window_counter(longest, frequent_pairs(texts, min_count)),
+    windows = texts.mapInArrow(_window_counter(longest, frequent_bits(texts, min_count)),
                                f"lang string, {every.replace(',', ' binary,')} binary, n long")
     sums = docs.sparkSession.sql(f"""
         SELECT lang, {every}, {longest} - bit_count(grouping_id()) AS level, sum(n) AS count
