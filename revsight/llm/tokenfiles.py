@@ -42,8 +42,10 @@ FORMAT = b"TOKENS01"
 HEAD, FOOT = "8s32s", ">QQQQ8s"
 HEAD_SIZE, FOOT_SIZE = struct.calcsize(HEAD), struct.calcsize(FOOT)
 TEXTS_AT_ONCE = 256
-WORDS_KEPT = 200_000
-PLAIN = re.compile("[!-\u007e\u00a1-\u052f]+")
+WORDS_KEPT = 500_000
+# control characters and the start of special tokens
+SPECIAL = re.compile(rb"[\0-\x1f\x7f]|<\|")
+EUROPEAN = re.compile("[!-~\u00a1-\u052f]+")
 DICTIONARY_BYTES = 112_640
 
 
@@ -77,24 +79,35 @@ class WordIds:
         self.end = np.array([end], "<u4").tobytes()
         self.known: dict[bytes, bytes] = {}
 
-    def _merged(self, words: list[str]) -> list[bytes]:
-        """The ids of words without white space, zero characters and special tokens."""
-        text = self.tokenizer.normalizer.normalize_str(" ".join([*words, ""]))
+    def _merged(self, text: str) -> list[bytes]:
+        """The ids of each word in a normalised text, in which a blank follows every word."""
         ids = self.merges.encode_to_numpy(self.pieces.sub("\\g<0>\0", text)).astype("<u4")
-        ends = np.flatnonzero(ids == self.blank).tolist()
-        return [ids[start:stop].tobytes() for start, stop in zip([0, *(e + 1 for e in ends)], ends)]
+        ends = (4 * np.flatnonzero(ids == self.blank)).tolist()
+        data = ids.tobytes()
+        return [data[start:stop] for start, stop in zip([0, *(e + 4 for e in ends)], ends)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Keep the ids of new words."""
+        if not words:
+            return
+        special = [word for word in words if SPECIAL.search(word)] if SPECIAL.search(b" ".join(words)) else []
+        plain = set(words).difference(special)
+        ascii_words = [word for word in plain if word.isascii()]
+        self.known.update(zip(ascii_words, self._merged(b" ".join([*ascii_words, b""]).decode().lower())))
+        others = {word: word.decode(errors="replace") for word in plain.difference(ascii_words)}
+        european = [word for word, text in others.items() if EUROPEAN.fullmatch(text)]
+        text = " ".join([*map(others.get, european), ""])
+        self.known.update(zip(european, self._merged(self.tokenizer.normalizer.normalize_str(text))))
+        rest = [*special, *others.keys() - european]
+        found = self.tokenizer.encode_batch([word.decode(errors="replace") for word in rest], add_special_tokens=False)
+        self.known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(rest, found))
 
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         texts = [(text or b"").split() for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = {word: word.decode(errors="replace") for words in texts for word in words if word not in self.known}
-        plain = {word: text for word, text in new.items() if PLAIN.fullmatch(text) and "<|" not in text}
-        self.known.update(zip(plain, self._merged(list(plain.values()))))
-        others = [word for word in new if word not in plain]
-        found = self.tokenizer.encode_batch([new[word] for word in others], add_special_tokens=False)
-        self.known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(others, found))
+        self._learn(list(set().union(*texts) - self.known.keys()))
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in texts]
 
 
@@ -157,7 +170,7 @@ def _file_writer(digest: bytes):
 
 
 def write_token_files(docs: DataFrame, target: str, definition: str, end: int, dictionary: bytes,
-                      level: int = 3, file_bytes: int = 32 << 20) -> None:
+                      level: int = 3, file_bytes: int = 16 << 20) -> None:
     """Write the ids of all texts of ``docs`` (``doc_id, text``; other columns are
     ignored) to new files in the folder ``target``, in ascending order of ``doc_id``
     over all files, null ids first.
@@ -236,9 +249,9 @@ def read_token_files(spark: SparkSession, target: str) -> DataFrame:
     files; ids are little-endian 32-bit numbers."""
     dictionary = bytes(spark.read.parquet(f"{target}/dictionary").first().dictionary)
     files = spark.read.format("binaryFile").load(f"{target}/files").select("content")
-    # one row per file
+    # one row per file, so the counts are small enough for every executor
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     before = files.select(_foot_number(0).alias("file"), _foot_number(3).alias("size")).select(
         "file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     texts = files.mapInArrow(_file_reader(dictionary), "doc_id long, file long, start long, n_tokens long, ids binary")
-    return texts.join(before, "file").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return texts.join(F.broadcast(before), "file").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
