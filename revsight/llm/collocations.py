@@ -27,7 +27,7 @@ from revsight.llm.staging import staged
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 END = b"\xff"  # no byte of UTF-8 text
 TO_PIECES = bytes.maketrans(BREAKS + b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(BREAKS) + b"abcdefghijklmnopqrstuvwxyz")
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1_000_000
 ROWS_AT_ONCE = 50_000
 BITMAP_BITS = 27
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -147,6 +147,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Dat
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     windows = texts.mapInArrow(_window_counter(longest, frequent_bits(texts, min_count)),
                                f"lang string, {every.replace(',', ' binary,')} binary, n long")
+    # summed before ROLLUP makes a row of each for every length
+    windows = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
     sums = docs.sparkSession.sql(f"""
         SELECT lang, {every}, {longest} - bit_count(grouping_id()) AS level, sum(n) AS count
         FROM {{windows}} GROUP BY lang, ROLLUP ({every})""", windows=windows)

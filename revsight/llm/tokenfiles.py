@@ -113,11 +113,13 @@ class WordIds:
 
 def train_dictionary(docs: DataFrame, definition: str, end: int, sample: int = 2000,
                      longest: int = 20_000) -> bytes:
-    """A zstandard dictionary for the ids of short texts, trained on ``sample``
+    """A zstandard dictionary for the ids of short texts, trained on about ``sample``
     texts of up to ``longest`` characters, picked by a hash. Where there are too few
     to train on, their ids themselves serve; without texts it is empty."""
-    picked = (docs.where(F.length("text").between(1, longest)).select(F.col("text").cast("binary").alias("text"))
-              .orderBy(F.xxhash64("text"), "text").limit(sample))
+    short = docs.where(F.length("text").between(1, longest)).select("doc_id", F.col("text").cast("binary").alias("text"))
+    share = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
+    # the limit holds where many rows are equal and share a hash
+    picked = short.where(share * short.count() < sample).select("text").limit(2 * sample)
     ids = WordIds(definition, end).encode(row.text for row in picked.collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
