@@ -4,10 +4,10 @@ Only the longest windows of words are counted: one for every word, padded where
 its piece of text ends. Each shorter phrase begins some of them, so that a ROLLUP
 over their words sums its occurrences.
 
-Most windows hold a word or a pair of neighbours that is too rare for any phrase to
-report. They are padded from there on, which leaves few different ones to exchange.
-Rare words and pairs are told by a bitmap of fixed size: those that share a bit may
-pass for frequent, which costs time but changes no count.
+Most phrases are too rare to report. Windows are padded where they become one of
+these, which leaves few different ones to exchange. Rare phrases are told by a
+bitmap of fixed size: those that share a bit may pass for frequent, which costs time
+but changes no count.
 """
 
 from __future__ import annotations
@@ -27,10 +27,10 @@ from revsight.llm.staging import staged
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 END = b"\xff"  # no byte of UTF-8 text
 TO_PIECES = bytes.maketrans(BREAKS + b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(BREAKS) + b"abcdefghijklmnopqrstuvwxyz")
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
 ROWS_AT_ONCE = 50_000
 BITMAP_BITS = 27
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 SCALE = 1_000_000
 PARTS = 256
 
@@ -56,13 +56,13 @@ class Windows:
         self.hashes = [np.array([zlib.crc32(key) for key in keys], dtype=np.uint64)
                        for keys in ([lang.encode() for lang in self.langs], self.words)]
 
-    def bits(self, i: int) -> np.ndarray:
-        """The bit for word ``i`` of each window together with the one before it, if any."""
+    def bits(self) -> Iterator[np.ndarray]:
+        """For the first word of each window, the first two and so on: the bit of this phrase."""
         langs, words = self.hashes
-        mixed = langs[self.lang] * MIX[0] + words[self.leads[i]] * MIX[1]
-        if i:
-            mixed += words[self.leads[i - 1]] * MIX[2]
-        return ((mixed ^ mixed >> np.uint64(29)) * MIX[3] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+        mixed = langs[self.lang]
+        for lead in self.leads:
+            mixed = (mixed ^ mixed >> np.uint64(29)) * MIX[0] + words[lead] * MIX[1]
+            yield ((mixed ^ mixed >> np.uint64(32)) * MIX[2] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
     def counts(self) -> Iterator[pa.RecordBatch]:
         """How often each window occurs; one without words stands for all that begin
@@ -102,17 +102,19 @@ def _windows(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Window
         yield Windows(langs, words, texts, longest)
 
 
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for windows in _windows(batches, 2):
-        used = [windows.bits(i)[windows.leads[i] > 0] for i in range(2)]
-        bits, times = np.unique(np.concatenate(used), return_counts=True)
-        yield pa.record_batch([pa.array(bits), pa.array(times)], names=["bit", "n"])
+def _bit_counter(longest: int):
+    def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in _windows(batches, longest):
+            used = [bits[lead > 0] for bits, lead in zip(windows.bits(), windows.leads)]
+            bits, times = np.unique(np.concatenate(used), return_counts=True)
+            yield pa.record_batch([pa.array(bits), pa.array(times)], names=["bit", "n"])
+
+    return count_bits
 
 
-def frequent_bits(texts: DataFrame, min_count: int) -> bytes:
-    """A bitmap with the bits whose words and pairs of neighbours occur at least
-    ``min_count`` times together."""
-    often = (texts.mapInArrow(_count_bits, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n"))
+def frequent_bits(texts: DataFrame, longest: int, min_count: int) -> bytes:
+    """A bitmap with the bits whose phrases occur at least ``min_count`` times together."""
+    often = (texts.mapInArrow(_bit_counter(longest), "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n"))
              .where(F.col("n") >= min_count).withColumn("bit", F.col("bit") + 1))  # Spark numbers bits from 1
     found = often.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
@@ -126,11 +128,9 @@ def _window_counter(longest: int, frequent: bytes):
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(frequent, np.uint8)
         for windows in _windows(batches, longest):
-            rare = np.zeros(len(windows.lang), dtype=bool)
-            padded = []
-            for i, lead in enumerate(windows.leads):
-                bit = windows.bits(i)
-                rare |= bitmap[bit >> 3] >> (bit & 7) & 1 == 0
+            rare, padded = np.zeros(len(windows.lang), dtype=bool), []
+            for bits, lead in zip(windows.bits(), windows.leads):
+                rare |= bitmap[bits >> 3] >> (bits & 7) & 1 == 0
                 padded.append(np.where(rare, 0, lead))
             windows.leads = padded
             yield from windows.counts()
@@ -145,10 +145,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Dat
     names = [f"word{i}" for i in range(longest)]
     every = ", ".join(names)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    windows = texts.mapInArrow(_window_counter(longest, frequent_bits(texts, min_count)),
+    windows = texts.mapInArrow(_window_counter(longest, frequent_bits(texts, longest, min_count)),
                                f"lang string, {every.replace(',', ' binary,')} binary, n long")
-    # summed before ROLLUP makes a row of each for every length
-    windows = windows.groupBy("lang", *names).agg(F.sum("n").alias("n"))
     sums = docs.sparkSession.sql(f"""
         SELECT lang, {every}, {longest} - bit_count(grouping_id()) AS level, sum(n) AS count
         FROM {{windows}} GROUP BY lang, ROLLUP ({every})""", windows=windows)
