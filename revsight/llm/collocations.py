@@ -107,7 +107,9 @@ def _bit_counter(longest: int):
         for windows in _windows(batches, longest):
             used = [bits[lead > 0] for bits, lead in zip(windows.bits(), windows.leads)]
             bits, times = np.unique(np.concatenate(used), return_counts=True)
-            yield pa.record_batch([pa.array(bits), pa.array(times)], names=["bit", "n"])
+            for at in range(0, len(bits), ROWS_AT_ONCE):
+                yield pa.record_batch([pa.array(bits[at:at + ROWS_AT_ONCE]), pa.array(times[at:at + ROWS_AT_ONCE])],
+                                      names=["bit", "n"])
 
     return count_bits
 
