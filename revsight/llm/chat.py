@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
+SAME = "conv_id <=> other_id AND lone = other_lone"  # rows of one conversation
 
 
 def _plain(text: Column) -> Column:
@@ -24,15 +25,18 @@ def _plain(text: Column) -> Column:
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Columns ``conv_id, pos, role, text, hash_a, hash_b``: the place of each
+    """Columns ``conv_id, lone, pos, role, text, hash_a, hash_b``: the place of each
     turn in its conversation (from 1) and two 64-bit hashes of the conversation
-    up to there.
+    up to there. A turn without ``conv_id`` is a conversation of its own, told
+    apart by ``lone``, a hash of the turn (0 for all others).
 
     Turns are ordered by ``turn`` (nulls first), then role and text. A turn
     logged twice (equal in all four columns) counts once.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").distinct()
-    order = Window.partitionBy("conv_id").orderBy(*(F.col(c).asc_nulls_first() for c in ("turn", "role", "text")))
+    rows = (turns.select("conv_id", "turn", "role", "text").distinct()
+            .withColumn("lone", F.when(F.col("conv_id").isNull(), F.xxhash64(
+                "turn", F.col("role").isNull(), "role", F.col("text").isNull(), "text")).otherwise(0)))
+    order = Window.partitionBy("conv_id", "lone").orderBy(*(F.col(c).asc_nulls_first() for c in ("turn", "role", "text")))
     said = [F.col("role").isNull(), F.coalesce("role", F.lit("")),
             F.col("text").isNull(), F.coalesce("text", F.lit(""))]
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
@@ -42,22 +46,28 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
             .drop("turn"))
 
 
+def _as_other(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """Rows to join by ``SAME``."""
+    return df.select(F.col("conv_id").alias("other_id"), F.col("lone").alias("other_lone"), *columns)
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id, n_turns, n_equal`` of the conversations that no longer one
-    begins with. Of equal conversations the one with the smallest id stays;
-    ``n_equal`` counts them."""
-    prefixes = prefix_hashes(turns).select("conv_id", "pos", "hash_a", "hash_b")
-    whole = (prefixes.groupBy("conv_id")
+    """``conv_id, lone, n_turns, n_equal`` of the conversations that no longer one
+    begins with. Of equal conversations the one with the smallest id stays, one
+    without an id only if all are; ``n_equal`` counts them."""
+    prefixes = prefix_hashes(turns).select("conv_id", "lone", "pos", "hash_a", "hash_b")
+    whole = (prefixes.groupBy("conv_id", "lone")
              .agg(F.max(F.struct("pos", "hash_a", "hash_b")).alias("end"))
-             .select("conv_id", "end.*"))
+             .select("conv_id", "lone", "end.*"))
     kinds = (whole.groupBy("pos", "hash_a", "hash_b")
-             .agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_equal")))
+             .agg(F.min(F.struct(F.col("conv_id").isNull().alias("no_id"), "conv_id", "lone")).alias("kept"),
+                  F.count(F.lit(1)).alias("n_equal")))
     # one row per distinct proper prefix, however many conversations open with it
-    ends = whole.select(F.col("conv_id").alias("ended"), F.col("pos").alias("last"))
-    shorter = (prefixes.join(ends, F.col("conv_id").eqNullSafe(F.col("ended")))
+    ends = _as_other(whole, F.col("pos").alias("last"))
+    shorter = (prefixes.join(ends, F.expr(SAME))
                .where(F.col("pos") < F.col("last")).select("pos", "hash_a", "hash_b").distinct())
     return (kinds.join(shorter, ["pos", "hash_a", "hash_b"], "left_anti")
-            .select("conv_id", F.col("pos").alias("n_turns"), "n_equal"))
+            .select("kept.conv_id", "kept.lone", F.col("pos").alias("n_turns"), "n_equal"))
 
 
 def chat_texts(turns: DataFrame) -> DataFrame:
@@ -67,15 +77,15 @@ def chat_texts(turns: DataFrame) -> DataFrame:
     Returns ``conv_id, n_turns, n_equal, text``; each turn reads
     ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line
     break. A null role is written as ``unknown``, a null text as an empty one;
-    the marks are broken up where a logged role or text holds them. Turns without
-    a ``conv_id`` form one conversation. An empty table gives an empty result.
+    the marks are broken up where a logged role or text holds them. Each turn
+    without a ``conv_id`` is a conversation of its own, as nothing tells which
+    others it followed. An empty table gives an empty result.
     """
     kept = maximal_conversations(turns)
     turn = F.concat(F.lit(TURN_START), _plain(F.coalesce("role", F.lit("unknown"))), F.lit("\n"),
                     _plain(F.coalesce("text", F.lit(""))), F.lit(TURN_END), F.lit("\n"))
-    ids = kept.select(F.col("conv_id").alias("kept_id"))
-    texts = (prefix_hashes(turns).join(ids, F.col("conv_id").eqNullSafe(F.col("kept_id")), "left_semi")
-             .groupBy("conv_id")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", turn.alias("said")))).alias("turns"))
-             .select(F.col("conv_id").alias("text_id"), F.array_join("turns.said", "").alias("text")))
-    return kept.join(texts, F.col("conv_id").eqNullSafe(F.col("text_id"))).select("conv_id", "n_turns", "n_equal", "text")
+    texts = (prefix_hashes(turns).join(_as_other(kept), F.expr(SAME), "left_semi")
+             .groupBy("conv_id", "lone")
+             .agg(F.array_sort(F.collect_list(F.struct("pos", turn.alias("said")))).alias("turns")))
+    texts = _as_other(texts, F.array_join("turns.said", "").alias("text"))
+    return kept.join(texts, F.expr(SAME)).select("conv_id", "n_turns", "n_equal", "text")

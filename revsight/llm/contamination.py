@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from revsight.llm.staging import staged
 
 SHINGLE = 5
-HASHES_PER_PASS = 100_000
 
 
 def words_of(text: Column) -> Column:
@@ -82,8 +81,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
                    .withColumn("shingles", shingles("words"))
                    .withColumn("print", word_fingerprint("words")), "benchmark-items")
     sizes = [r[0] for r in items.select(F.size("shingles")).distinct().collect()]  # at most one per length
-    texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    suspects = staged(_holding_any(texts, items, _step(sizes, similarity) if sizes else 1), "suspect-texts")
+    suspects = staged(_holding_any(docs, items, _step(sizes, similarity) if sizes else 1), "suspect-texts")
 
     # each shingle that a text shares with an item says where the item would begin
     row = suspects.select("row", F.size("words").alias("length"), F.posexplode(shingles("words")).alias("at", "hash"))
@@ -120,16 +118,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.early")).alias("start"), "best.n_words"))
 
 
-def _holding_any(texts: DataFrame, items: DataFrame, step: int) -> DataFrame:
-    """The texts of which any ``step``-th shingle is one of an item's, with a
-    row number. The items' hashes are part of the condition; very many of them
-    are taken in several passes over the texts."""
-    hashes = [r[0] for r in items.select(F.explode("shingles")).distinct().collect()]
-    parts = [hashes[i:i + HASHES_PER_PASS] for i in range(0, len(hashes), HASHES_PER_PASS)] or [[]]
-    rows = texts.withColumn("row", F.monotonically_increasing_id()).withColumn("some", shingles("words", step))
-    found = None
-    for part in parts:
-        known = ", ".join(f"{h}L" if h > -2 ** 63 else "-9223372036854775807L - 1L" for h in part) or "NULL"
-        held = rows.where(F.expr(f"exists(some, x -> x IN ({known}))")).drop("some")
-        found = held if found is None else found.unionByName(held)
-    return found.dropDuplicates(["row"]) if len(parts) > 1 else found
+def _holding_any(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
+    """The texts, as words, of which any ``step``-th shingle is one of an item's.
+
+    Texts meet the items' shingles in a join, which Spark broadcasts while these
+    are few. Only the found texts' hashes come out of it, and the texts are picked
+    by them; another text with the same hash is merely compared in vain.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    known = staged(items.select(F.explode("shingles").alias("hash")).distinct(), "benchmark-shingles")
+    found = (docs.select(key, words_of(F.col("text")).alias("words"))
+             .select("key", F.explode(shingles("words", step)).alias("hash"))
+             .join(known, "hash").select("key").distinct())
+    return (docs.select("doc_id", "text", key).join(staged(found, "suspect-keys"), "key", "left_semi")
+            .select("doc_id", words_of(F.col("text")).alias("words"))
+            .withColumn("row", F.monotonically_increasing_id()))
