@@ -58,6 +58,20 @@ def test_every_group_of_near_duplicates_keeps_one_row(spark, folder):
     assert sorted(groups) == sorted({(t or "").lower() for _, t, _ in rows})
 
 
+def test_near_duplicates_are_linked_off_the_driver(spark, monkeypatch):
+    from revsight.llm import fingerprints
+    plans, components = [], fingerprints.connected_components
+
+    def watched(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(fingerprints, "connected_components", watched)
+    docs = documents(spark, [(1, SHARED, "en"), (2, SHARED, "en"), (3, OTHER, "de")])
+    assert {r.doc_id: r.component_id for r in fingerprints.near_duplicate_groups(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_benchmark_texts_go(spark, folder):
     docs = documents(spark, [(1, f"{text('en')} {ITEM} {text('en')}", "en"), (2, SHARED, "en"), (3, None, None), (4, "", None),
                              (None, SHARED, "en"), (5, ITEM[:60], "en"), (2, OTHER, "de")])
