@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -67,6 +69,29 @@ def test_failed_rows_carry_the_sentinel(spark):
         assert r.cleaned_text is None and r.api_latency_ms is None
 
 
+def test_failed_chunks_wait_for_their_retry_together(spark):
+    class FailsTwice:
+        def __call__(self):
+            calls = {}
+
+            def score(texts):
+                calls.setdefault(texts[0], []).append(time.monotonic())
+                if len(calls[texts[0]]) < 3 or texts[0] == "text 0":
+                    raise RuntimeError("busy")
+                a, b, c = calls[texts[0]]
+                return pd.DataFrame({"cleaned_text": texts, "prediction": "neutral", "class_id": 1,
+                                     "confidence": min(b - a, (c - b) / 2)}, index=range(len(texts)))
+            return score
+
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "row_no long, text string").coalesce(1)
+    start = time.monotonic()
+    out = scoring.score_in_chunks(df, FailsTwice(), size=1, backoff=0.5).collect()
+    assert time.monotonic() - start < 20  # one after the other they would wait for 60 seconds
+    assert sorted(r.row_no for r in out) == list(range(40))
+    assert {r.row_no for r in out if r.error} == {0}
+    assert all(r.confidence >= 0.5 for r in out if not r.error)
+
+
 def test_softmax_and_argmax(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0],), ([0.4, 0.4, 0.2],)], "l array<double>")
     rows = df.select(softmax("l").alias("p")).select(
