@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from revsight.llm.collocations import collocations
 from revsight.llm.periodic import find_runs, periodic_runs
+from revsight.llm.staging import staged
 from revsight.llm.tokenfiles import TokenFile, WordIds, read_token_files, train_dictionary, write_token_files
 
 # columns that the operators use themselves
@@ -101,6 +102,20 @@ def test_collocations_equal_brute_force(spark, longest, min_count, top):
     assert collocations(table(spark, rows).limit(0)).count() == 0
 
 
+def test_windows_are_exchanged_as_numbers(spark, monkeypatch):
+    written = {}
+
+    def watched(df, name):
+        written[name] = df
+        return staged(df, name)
+
+    monkeypatch.setattr("revsight.llm.collocations.staged", watched)
+    collocations(table(spark, [(i, "a lengthy beginning of a sentence, " * 3, "en") for i in range(9)]), 3, 5).collect()
+    plan = written["frequent-windows"]._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+    assert {kind for _, kind in written["frequent-windows"].dtypes} == {"bigint", "int"}
+
+
 @pytest.fixture(scope="module")
 def definition():
     if not os.environ.get("TOKENIZER_DIR"):
