@@ -180,5 +180,7 @@ def test_exact_quantiles_of_extreme_values(spark):
     assert len(found) == 4 * len(values)
     for g, xs in values.items():
         for q in qs[:3]:
-            assert found[g, q] == pytest.approx(np.quantile(xs, q), rel=1e-12)
+            place = q * (len(xs) - 1)  # at a value itself nothing is interpolated, which numpy can't do beside an infinite one
+            expected = sorted(xs)[int(place)] if place.is_integer() else np.quantile(xs, q)
+            assert found[g, q] == pytest.approx(expected, rel=1e-12)
     assert exact_quantiles(df.limit(0), "g", "x", qs).count() == 0
