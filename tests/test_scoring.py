@@ -6,6 +6,7 @@ import time
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +156,17 @@ def test_chunk_size_and_partitioning_do_not_change_scores(spark, size, parts):
            for r in scoring.model_scores(df, LexiconModelLoader({"good": 2.0, "bad": -2.0}))
            .collect()}
     assert got == ref and len(out) == 90
+
+
+def test_scored_chunks_are_handed_on_together():
+    batches = [pa.record_batch({"text": [f"t{i}" for i in range(at, at + 500)]}) for at in (0, 500)]
+    found = list(scoring._chunk_fn(EchoScorer(), "text", 32, 1, 0, False)(iter(batches)))
+    assert [b.num_rows for b in found] == [1000]
+    assert found[0]["cleaned_text"].to_pylist() == [f"t{i}" for i in range(1000)]
+    assert found[0]["confidence"].to_pylist() == [32.0] * 992 + [8.0] * 8
+
+
+def test_long_numbers_beside_nulls_stay_exact(spark):
+    df = spark.createDataFrame([(2 ** 53 + 1, "a"), (None, "b")], "n long, text string").coalesce(1)
+    out = scoring.score_in_chunks(df, EchoScorer(), backoff=0).collect()
+    assert {(r.n, r.text) for r in out} == {(2 ** 53 + 1, "a"), (None, "b")}
